@@ -92,19 +92,34 @@ def _widths_for(max_count: int) -> list[int]:
     raise ValueError(f"a record has {max_count + 1} fields, more than {WIDTHS[-1] - 1} supported")
 
 
+def _struct_to_array(width: int):
+    def convert(s: Column) -> Column:
+        return F.array(*[s.getField(f"c{i}") for i in range(width)])
+
+    return convert
+
+
 def _parse_array(text: Column, delim: Column, count: Column, plan: dict[str, int]) -> Column:
     """``from_csv`` of ``text`` plus the sentinel field, as ``array<string>``."""
     arr = None
     for d, mx in plan.items():
         for w in _widths_for(mx):
             schema = ", ".join(f"c{i} STRING" for i in range(w))
-            s = F.from_csv(F.concat(text, F.lit(_suffix(d))), schema, csv_options(d))
-            val = F.array(*[s.getField(f"c{i}") for i in range(w)])
+            parsed = F.from_csv(F.concat(text, F.lit(_suffix(d))), schema, csv_options(d))
+            # Bound through a lambda so the struct is parsed once, not once per field.
+            val = F.element_at(F.transform(F.array(parsed), _struct_to_array(w)), 1)
             cond = (delim == d) & (count <= w - 2)
             arr = F.when(cond, val) if arr is None else arr.when(cond, val)
     return arr if arr is not None else F.lit(None).cast("array<string>")
 
 
+def _ends_with(suffix: str):
+    def test(x: Column) -> Column:
+        return x.endswith(suffix)
+
+    return test
+
+
 def _exact_fields(arr: Column, delim: Column, plan: dict[str, int]) -> Column:
     """Cut a parsed array at the sentinel, leaving exactly the record's fields."""
     sentinel = F.array_position(arr, MARK).cast("int")
@@ -112,7 +127,7 @@ def _exact_fields(arr: Column, delim: Column, plan: dict[str, int]) -> Column:
     suffix_hit = None
     suffix_len = None
     for d in plan:
-        hit = F.array_position(F.transform(arr, lambda x, d=d: x.endswith(_suffix(d))), True).cast("int")
+        hit = F.array_position(F.transform(arr, _ends_with(_suffix(d))), True).cast("int")
         suffix_hit = F.when(delim == d, hit) if suffix_hit is None else suffix_hit.when(delim == d, hit)
         n = F.lit(len(_suffix(d)))
         suffix_len = F.when(delim == d, n) if suffix_len is None else suffix_len.when(delim == d, n)
@@ -138,8 +153,11 @@ def with_fields(df: DataFrame, text: str, delim: str, count: str, plan: dict[str
     ``plan`` maps each delimiter to the largest delimiter count among its lines.
     The parse is kept in its own projection so it runs once per line.
     """
-    parsed = df.withColumn("_parsed", _parse_array(F.col(text), F.col(delim), F.col(count), plan))
-    return parsed.withColumn(out, _exact_fields(F.col("_parsed"), F.col(delim), plan)).drop("_parsed")
+    parsed = _parse_array(F.col(text), F.col(delim), F.col(count), plan)
+    # The lambda binds the parse once: however the optimizer inlines ``out``,
+    # each inlined copy runs ``from_csv`` a single time.
+    bound = F.transform(F.array(parsed), lambda a: _exact_fields(a, F.col(delim), plan))
+    return df.withColumn(out, F.element_at(bound, 1))
 
 
 def header_names(fields: Column, has_header: Column) -> Column:
@@ -280,15 +298,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
 
     wide = sorted(charsets & {"UTF-16", "UTF-32"})
     if wide:
-        lead = (
-            zone.file_lines.join(info.where(F.col("charset").isin(wide)).select("file_id"), "file_id")
-            .groupBy("file_id")
-            .agg(
-                F.min_by(F.substring("raw", 1, 4), "line_no").alias("lead"),
-                F.min("line_no").alias("first_line"),
-            )
-        )
-        info = info.join(lead, "file_id", "left")
+        info = info.join(first_line_lead(zone, info.where(F.col("charset").isin(wide)).select("file_id")), "file_id", "left")
     else:
         info = info.withColumn("lead", F.lit(None).cast("binary")).withColumn("first_line", F.lit(None).cast("long"))
 
@@ -304,20 +314,16 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
 
     with replacing_decoder(spark):
         lines = decoded(zone.file_lines.join(info, "file_id"))
+        # Fixed-width aggregates only, so Spark keeps a hash aggregate with map-side combine.
         heads = (
             lines.where(F.col("kept") & ~F.col("blank"))
             .groupBy("file_id")
-            .agg(
-                F.min(F.struct("line_no", "text")).alias("h"),
-                F.max("n_delims").alias("max_delims"),
-            )
-        )
-        base = info.join(heads, "file_id", "left").select(
-            info["*"],
-            F.col("h.line_no").alias("header_line_no"),
-            F.col("h.text").alias("header_text"),
-            F.col("max_delims"),
+            .agg(F.min("line_no").alias("header_line_no"), F.max("n_delims").alias("max_delims"))
         )
+        head_text = lines.join(heads.select("file_id", "header_line_no"), "file_id").where(
+            F.col("line_no") == F.col("header_line_no")
+        ).select("file_id", F.col("text").alias("header_text"))
+        base = info.join(heads, "file_id", "left").join(head_text, "file_id", "left")
         cached = base.cache()
         plan = {
             r.delim: int(r.m)
@@ -367,6 +373,13 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
     return DelimitedScan(files=file_info, lines=lines, plan=plan)
 
 
+def first_line_lead(zone: LandingZone, files: DataFrame) -> DataFrame:
+    """Per file, its first ``line_no`` and that line's first four bytes (``lead``)."""
+    first = zone.file_lines.join(files, "file_id").groupBy("file_id").agg(F.min("line_no").alias("first_line"))
+    lead = zone.file_lines.join(first, "file_id").where(F.col("line_no") == F.col("first_line"))
+    return lead.select("file_id", "first_line", F.substring("raw", 1, 4).alias("lead"))
+
+
 def _skip_thresholds(keys: DataFrame, info: DataFrame, max_skip: int) -> DataFrame:
     """Per file with a preamble, the ``line_no`` of its N-th line (null if fewer).
 
