@@ -81,7 +81,7 @@ def _remove_dir(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
-def _same_dir(a: str, b: str) -> bool:
+def same_dir(a: str, b: str) -> bool:
     def norm(x: str) -> str:
         return x.replace("file://", "").replace("file:", "").rstrip("/")
 
@@ -115,9 +115,9 @@ def publish(
     else:
         spark.sql(f"DROP TABLE IF EXISTS {ident}")
         spark.catalog.createTable(table, path=location, source="parquet")
-    if previous is not None and not _same_dir(previous, location):
+    if previous is not None and not same_dir(previous, location):
         for made in list(_CREATED_DIRS):
-            if _same_dir(made, previous):
+            if same_dir(made, previous):
                 _remove_dir(spark, made)
                 _CREATED_DIRS.discard(made)
     return Published(table, location, rows)

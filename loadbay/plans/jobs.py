@@ -219,3 +219,17 @@ def active_members_by_plan(spark: SparkSession, root: str, day: str = "2026-06-3
     ctx = context(spark, root)
     spark.table(run_load(ctx, ELIGIBILITY_SPANS).table).createOrReplaceTempView("eligibility")
     return spark.sql(ACTIVE_MEMBERS_SQL.format(day=day))
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the daily claims table, to check the load before use."""
+    from loadbay.operators.profile import null_profile
+
+    return null_profile(load_claims_daily(spark, root))
+
+
+def approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct counts of every column of the daily claims table."""
+    from loadbay.operators.profile import approx_cardinality
+
+    return approx_cardinality(load_claims_daily(spark, root))

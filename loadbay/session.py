@@ -38,3 +38,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` on ``keys`` when its scan gives fewer tasks than the cluster has slots.
+
+    Large inputs already arrive in many splits and are left alone; a small or
+    unsplittable input (one Parquet row group) would otherwise be decoded and
+    parsed by a single task.  Hashing on the keys keeps a hot file spread out.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
+# Per-file and per-definition tables at or below this many rows are broadcast.
+BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df, rows: int, limit: int = BROADCAST_ROWS):
+    """Broadcast ``df`` when its counted ``rows`` are within ``limit``.
+
+    Above the limit the join stays a shuffle join, which adaptive execution
+    splits when one key is hot.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if rows <= limit else df

@@ -47,6 +47,7 @@ from loadbay.functions.text import (
     is_blank,
     replacing_decoder,
 )
+from loadbay.session import bounded_broadcast, spread
 from loadbay.sources.landing import LandingZone
 from loadbay.spec import CsvSource, LoadDefinition
 
@@ -185,6 +186,7 @@ class DelimitedScan:
     lines: DataFrame
     plan: dict[str, int]
     _records: DataFrame | None = field(default=None, repr=False)
+    _layouts: list[list[str]] | None = field(default=None, repr=False)
 
     def records(self) -> DataFrame:
         """One row per record: ``file_id, def_id, line_no, line_text, fields, values``."""
@@ -234,14 +236,20 @@ class DelimitedScan:
 
     def layouts(self) -> list[tuple[list[str], list[str]]]:
         """Distinct ``(raw names, normalised names)`` headers, first-seen order."""
-        rows = (
-            self.files.where(F.col("ncols") > 0)
-            .groupBy("names")
-            .agg(F.min("file_id").alias("first"))
-            .orderBy("first")
-            .collect()
-        )
-        return [(list(r.names), normalized_names(list(r.names))) for r in rows]
+        return [(raw, normalized_names(raw)) for raw in self.raw_layouts()]
+
+    def raw_layouts(self) -> list[list[str]]:
+        """Distinct raw headers, in order of first appearance."""
+        if self._layouts is None:
+            rows = (
+                self.files.where(F.col("ncols") > 0)
+                .groupBy("names")
+                .agg(F.min("file_id").alias("first"))
+                .orderBy("first")
+                .collect()
+            )
+            self._layouts = [list(r.names) for r in rows]
+        return self._layouts
 
     def output_columns(self) -> list[str]:
         """Union of normalised column names over all files, checking collisions."""
@@ -292,7 +300,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
 
     max_skip = max((d.source.skip for d in csv_defs.values()), default=0)
     if max_skip > 0:
-        info = info.join(_skip_thresholds(keys, info, max_skip), "file_id", "left")
+        info = info.join(_skip_thresholds(keys, info, max_skip, files.count()), "file_id", "left")
     else:
         info = info.withColumn("skip_through", F.lit(None).cast("long"))
 
@@ -302,6 +310,12 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
     else:
         info = info.withColumn("lead", F.lit(None).cast("binary")).withColumn("first_line", F.lit(None).cast("long"))
 
+    info = info.cache()
+    n_files = info.count()
+
+    def per_file(df: DataFrame) -> DataFrame:
+        return bounded_broadcast(df, n_files)
+
     effective = set()
     for cs in charsets:
         if cs in ("UTF-16", "UTF-32"):
@@ -310,17 +324,17 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             effective.add(cs)
 
     def decoded(lines: DataFrame) -> DataFrame:
-        return _decode(lines, sorted(effective), delimiters)
+        return _decode(spread(lines, "file_id", "line_no"), sorted(effective), delimiters)
 
     with replacing_decoder(spark):
-        lines = decoded(zone.file_lines.join(info, "file_id"))
+        lines = decoded(zone.file_lines.join(per_file(info), "file_id"))
         # Fixed-width aggregates only, so Spark keeps a hash aggregate with map-side combine.
         heads = (
             lines.where(F.col("kept") & ~F.col("blank"))
             .groupBy("file_id")
             .agg(F.min("line_no").alias("header_line_no"), F.max("n_delims").alias("max_delims"))
         )
-        head_text = lines.join(heads.select("file_id", "header_line_no"), "file_id").where(
+        head_text = lines.join(per_file(heads.select("file_id", "header_line_no")), "file_id").where(
             F.col("line_no") == F.col("header_line_no")
         ).select("file_id", F.col("text").alias("header_text"))
         base = info.join(heads, "file_id", "left").join(head_text, "file_id", "left")
@@ -339,8 +353,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             .withColumn("norm_names", F.transform("names", lambda x, i: normalize_name_col(x, i)))
             .cache()
         )
-        file_info.count()
-        cached.unpersist()
+        scan_files = file_info
 
         slim = file_info.select(
             "file_id",
@@ -358,7 +371,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             "norm_names",
             "ncols",
         )
-        lines = decoded(zone.file_lines.join(slim, "file_id"))
+        lines = decoded(zone.file_lines.join(per_file(slim), "file_id"))
         role = (
             F.when(~F.col("kept"), F.lit("skipped"))
             .when(F.col("blank"), F.lit("blank"))
@@ -370,28 +383,36 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             .otherwise(F.lit("record"))
         )
         lines = lines.withColumn("role", role)
-    return DelimitedScan(files=file_info, lines=lines, plan=plan)
+    scan = DelimitedScan(files=scan_files, lines=lines, plan=plan)
+    scan.raw_layouts()
+    cached.unpersist()
+    return scan
 
 
-def first_line_lead(zone: LandingZone, files: DataFrame) -> DataFrame:
+def first_line_lead(zone: LandingZone, files: DataFrame, n_files: int | None = None) -> DataFrame:
     """Per file, its first ``line_no`` and that line's first four bytes (``lead``)."""
-    first = zone.file_lines.join(files, "file_id").groupBy("file_id").agg(F.min("line_no").alias("first_line"))
-    lead = zone.file_lines.join(first, "file_id").where(F.col("line_no") == F.col("first_line"))
+    n = files.count() if n_files is None else n_files
+    first = (
+        zone.file_lines.join(bounded_broadcast(files, n), "file_id")
+        .groupBy("file_id")
+        .agg(F.min("line_no").alias("first_line"))
+    )
+    lead = zone.file_lines.join(bounded_broadcast(first, n), "file_id").where(F.col("line_no") == F.col("first_line"))
     return lead.select("file_id", "first_line", F.substring("raw", 1, 4).alias("lead"))
 
 
-def _skip_thresholds(keys: DataFrame, info: DataFrame, max_skip: int) -> DataFrame:
+def _skip_thresholds(keys: DataFrame, info: DataFrame, max_skip: int, n_files: int) -> DataFrame:
     """Per file with a preamble, the ``line_no`` of its N-th line (null if fewer).
 
     The N lowest line numbers are found by N rounds of ``min`` aggregation, each
     combined map-side, instead of numbering every line of a file in one task.
     """
     sk = info.where(F.col("skip") > 0).select("file_id", "skip")
-    sk_lines = keys.join(sk.select("file_id"), "file_id")
+    sk_lines = keys.join(bounded_broadcast(sk.select("file_id"), n_files), "file_id")
     thr = sk.join(sk_lines.groupBy("file_id").agg(F.min("line_no").alias("t")), "file_id", "left")
     for k in range(2, max_skip + 1):
         nxt = (
-            sk_lines.join(thr.where(F.col("skip") >= k).select("file_id", "t"), "file_id")
+            sk_lines.join(bounded_broadcast(thr.where(F.col("skip") >= k).select("file_id", "t"), n_files), "file_id")
             .where(F.col("line_no") > F.col("t"))
             .groupBy("file_id")
             .agg(F.min("line_no").alias("t2"))
