@@ -6,12 +6,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from loadbay.functions.sqltext import classify_input_col
 from loadbay.sources.landing import LandingZone
 from loadbay.spec import validate
 
-VALIDATION_TYPE = "valid boolean, source_kind string, target_table string, error string"
+VALIDATION_TYPE = StructType(
+    [
+        StructField("valid", BooleanType()),
+        StructField("source_kind", StringType()),
+        StructField("target_table", StringType()),
+        StructField("error", StringType()),
+    ]
+)
 
 
 @pandas_udf(VALIDATION_TYPE)

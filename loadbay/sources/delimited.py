@@ -29,8 +29,8 @@ Fields are split in the JVM by ``from_csv``.  To learn how many fields a record
 really had (``from_csv`` pads with nulls), every line is parsed with an extra
 sentinel field appended: the sentinel's position is the field count.  The
 struct width comes from the data: the largest delimiter count per delimiter is
-measured in the same job that finds the headers, and lines are routed to
-widths in steps of four so short lines never pay for a wide struct.
+measured in the same job that finds the headers, and each delimiter gets the
+narrowest struct width (a power of four) that holds its widest record.
 """
 
 from __future__ import annotations
@@ -85,11 +85,10 @@ def delimiter_count(text: Column, delim: Column, delimiters: list[str]) -> Colum
 
 
 def _widths_for(max_count: int) -> list[int]:
-    out = []
+    """The struct width for a delimiter: room for every field plus the sentinel."""
     for w in WIDTHS:
-        out.append(w)
         if w >= max_count + 2:
-            return out
+            return [w]
     raise ValueError(f"a record has {max_count + 1} fields, more than {WIDTHS[-1] - 1} supported")
 
 
@@ -323,8 +322,10 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
         else:
             effective.add(cs)
 
-    def decoded(lines: DataFrame) -> DataFrame:
-        return _decode(spread(lines, "file_id", "line_no"), sorted(effective), delimiters)
+    def decoded(lines: DataFrame, wide_scan: bool = True) -> DataFrame:
+        if wide_scan:
+            lines = spread(lines, "file_id", "line_no")
+        return _decode(lines, sorted(effective), delimiters)
 
     with replacing_decoder(spark):
         lines = decoded(zone.file_lines.join(per_file(info), "file_id"))
@@ -334,9 +335,11 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             .groupBy("file_id")
             .agg(F.min("line_no").alias("header_line_no"), F.max("n_delims").alias("max_delims"))
         )
-        head_text = lines.join(per_file(heads.select("file_id", "header_line_no")), "file_id").where(
+        # Only the header line of each file is decoded again, not the whole file.
+        head_rows = zone.file_lines.join(per_file(info.join(heads, "file_id")), "file_id").where(
             F.col("line_no") == F.col("header_line_no")
-        ).select("file_id", F.col("text").alias("header_text"))
+        )
+        head_text = decoded(head_rows, wide_scan=False).select("file_id", F.col("text").alias("header_text"))
         base = info.join(heads, "file_id", "left").join(head_text, "file_id", "left")
         cached = base.cache()
         plan = {
@@ -447,12 +450,12 @@ def _decode(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> Dat
     kept = F.when(F.col("skip") > 0, F.coalesce(F.col("line_no") > F.col("skip_through"), F.lit(False))).otherwise(
         F.lit(True)
     )
-    out = lines.withColumn("text", text)
-    return (
-        out.withColumn("kept", kept)
-        .withColumn("blank", is_blank(F.col("text")))
-        .withColumn("n_delims", delimiter_count(F.col("text"), F.col("delim"), delimiters))
-        .drop("raw")
+    others = [c for c in lines.columns if c != "raw"]
+    out = lines.select(*others, text.alias("text"), kept.alias("kept"))
+    return out.select(
+        "*",
+        is_blank(F.col("text")).alias("blank"),
+        delimiter_count(F.col("text"), F.col("delim"), delimiters).alias("n_delims"),
     )
 
 
