@@ -43,3 +43,13 @@ def registration_changes_since(spark: SparkSession, root: str, watermark: str =
     rows = db.read("dbo.registrations")
     since = F.lit(watermark).cast("timestamp_ntz")
     return rows.where(F.col("updated_at") >= since).select("reg_id", "legal_name", "updated_at", "is_active")
+
+
+# Reference SQL (DuckDB dialect, the source table as view ``registrations``).
+JDBC_TABLE_SCAN_SQL = "SELECT * FROM registrations"
+JDBC_QUERY_SCAN_SQL = "SELECT reg_id, legal_name, state_code, updated_at FROM registrations WHERE is_active"
+JDBC_PARALLEL_SCAN_SQL = "SELECT reg_id, annual_fee, enumerated_on FROM registrations WHERE annual_fee > 100"
+REGISTRATION_CHANGES_SINCE_SQL = """
+SELECT reg_id, legal_name, updated_at, is_active FROM registrations
+WHERE updated_at >= TIMESTAMP '2026-10-01 00:00:00'
+"""

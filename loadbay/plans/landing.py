@@ -122,3 +122,57 @@ def unloadable_deliveries(spark: SparkSession, root: str) -> DataFrame:
         F.col("def_id").isin(invalid), F.lit("invalid_definition")
     )
     return d.select("file_id", "def_id", "path", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the reports above return; the test suite compares the Spark jobs with them.
+LANDING_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM landed_files"
+
+REDELIVERED_FILES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_files)
+SELECT checksum,
+       count(DISTINCT file_id) AS deliveries,
+       (array_agg(file_id ORDER BY landed_at, file_id))[1] AS first_file_id,
+       list_sort(list_distinct(array_agg(path))) AS paths
+FROM d GROUP BY checksum HAVING count(DISTINCT file_id) >= 2
+"""
+
+LATEST_DELIVERY_PER_PATH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_files)
+SELECT path,
+       (array_agg(file_id ORDER BY landed_at DESC, file_id DESC))[1] AS file_id,
+       max(landed_at) AS landed_at,
+       count(DISTINCT file_id) AS deliveries
+FROM d GROUP BY path
+"""
+
+LATE_DELIVERIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM landed_files)
+SELECT file_id, def_id, path, modified_at, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(modified_at)) / 86400000000.0) AS INTEGER) AS lag_days
+FROM d WHERE epoch_us(landed_at) - epoch_us(modified_at) > CAST(604800000000 AS BIGINT)
+"""
+
+DAILY_LANDING_VOLUME_SQL = """
+WITH d AS (SELECT DISTINCT file_id, def_id, size_bytes, CAST(landed_at AS DATE) AS landing_date FROM landed_files),
+     l AS (SELECT file_id, count(*) AS n FROM file_lines GROUP BY file_id)
+SELECT def_id, landing_date, count(DISTINCT d.file_id) AS files,
+       CAST(sum(size_bytes) AS BIGINT) AS bytes, CAST(coalesce(sum(n), 0) AS BIGINT) AS lines
+FROM d LEFT JOIN l USING (file_id) GROUP BY def_id, landing_date
+"""
+
+MISSING_INPUTS_SQL = """
+WITH db AS (
+  SELECT def_id FROM load_definitions
+  WHERE json_valid(definition) AND json_extract_string(definition, '$.source.jsonClass') = 'SqlServerSource'
+), i AS (
+  SELECT DISTINCT run_id, unnest(inputs) AS input FROM load_runs WHERE def_id NOT IN (SELECT def_id FROM db)
+)
+SELECT run_id, input FROM i WHERE input NOT IN (SELECT path FROM landed_files)
+"""
+
+UNREQUESTED_FILES_SQL = """
+WITH d AS (SELECT DISTINCT file_id, def_id, path, landed_at FROM landed_files WHERE def_id IS NOT NULL),
+     n AS (SELECT DISTINCT def_id, unnest(inputs) AS path FROM load_runs)
+SELECT d.* FROM d WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.def_id = d.def_id AND n.path = d.path)
+"""

@@ -80,3 +80,20 @@ def excel_range_scan(spark: SparkSession, root: str) -> DataFrame:
 def excel_table_scan(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks of definitions reading a named workbook table."""
     return _scan(spark, root, "table")
+
+
+# Reference SQL (DuckDB dialect) for the cell reports above.
+EXCEL_ERROR_CELLS_SQL = """
+SELECT file_id, sheet, value AS error, count(*) AS count
+FROM (SELECT DISTINCT * FROM sheet_cells) WHERE kind = 'error' GROUP BY file_id, sheet, value
+"""
+
+EXCEL_DATE_CELLS_SQL = """
+SELECT file_id, sheet, cell, CAST(value AS DOUBLE) AS serial,
+       strftime(TIMESTAMP '1899-12-30 00:00:00'
+                + to_seconds(CAST(round(CAST(value AS DOUBLE) * 86400) AS BIGINT)), '%m-%d-%Y %H:%M:%S') AS shown
+FROM (SELECT DISTINCT * FROM sheet_cells)
+WHERE kind = 'number'
+  AND regexp_matches(regexp_replace(regexp_replace(coalesce(number_format, ''), '"[^"]*"', '', 'g'),
+                                    '\\[[^\\]]*\\]', '', 'g'), '[dmyhDMYH]')
+"""
