@@ -149,3 +149,42 @@ def cut_fixed(text: str, layout: list[tuple[str, int]]) -> list[str]:
         out.append(text[pos:pos + w].strip(LOW))
         pos += w
     return out
+
+
+def a1(cell: str) -> tuple[int, int]:
+    letters = "".join(ch for ch in cell if ch.isalpha()).upper()
+    digits = "".join(ch for ch in cell if ch.isdigit())
+    col = 0
+    for ch in letters:
+        col = col * 26 + ord(ch) - 64
+    return int(digits), col
+
+
+def region_rows(cells, r0, c0, r1=None, c1=None, has_header=True, header_rows=1, header_first_kept=True):
+    """Rows and columns a region read yields from a list of cell dicts."""
+    inside = []
+    for c in cells:
+        r, k = a1(c["cell"])
+        if r >= r0 and k >= c0 and (r1 is None or r <= r1) and (c1 is None or k <= c1):
+            inside.append((r, k, c))
+    if not inside:
+        return [], {}
+    last = c1 if c1 is not None else max(k for _, k, _ in inside)
+    first_row = min(r for r, _, _ in inside)
+    header_row = (first_row if header_first_kept else r0) if has_header else None
+    header_last = (first_row if header_first_kept else r0 + header_rows - 1) if has_header else None
+    by_pos = {}
+    for r, k, c in inside:
+        by_pos[(r, k)] = c
+    names = {}
+    for k in range(c0, last + 1):
+        pos = k - c0
+        h = by_pos.get((header_row, k)) if has_header else None
+        text = None if h is None else h
+        names[pos] = text
+    rows = sorted({r for r, _, _ in inside if header_last is None or r > header_last})
+    out = []
+    for r in rows:
+        for k in range(c0, last + 1):
+            out.append((r, k - c0, by_pos.get((r, k))))
+    return out, names
