@@ -1,0 +1,227 @@
+"""Decoding ``.xlsx`` workbooks (ECMA-376 zip packages) into cell rows on executors.
+
+Workbooks are read with Spark's ``binaryFile`` source, one row per file, and
+decoded inside ``mapInPandas``: each task opens its workbooks with ``zipfile``
+and streams every sheet's XML with ``iterparse``, emitting cells in bounded
+batches.  A workbook cannot be split, so parallelism comes from many files; a
+task holds one workbook's compressed bytes and shared strings at a time.
+
+Each cell row carries the same fields as stored workbook cells: sheet name and
+position, A1 address, kind (``string``, ``number``, ``boolean``, ``error``,
+``formula`` or ``blank``), stored value, formula text and number format.
+Named tables are decoded too (name, sheet, range and header rows).  Legacy
+binary ``.xls`` files are rejected with a clear error.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+BATCH_ROWS = 10_000
+
+# Built-in number formats of the SpreadsheetML standard, by format id.
+BUILTIN_FORMATS = {
+    0: "General", 1: "0", 2: "0.00", 3: "#,##0", 4: "#,##0.00", 9: "0%", 10: "0.00%", 11: "0.00E+00",
+    12: "# ?/?", 13: "# ??/??", 14: "mm-dd-yy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy",
+    18: "h:mm AM/PM", 19: "h:mm:ss AM/PM", 20: "h:mm", 21: "h:mm:ss", 22: "m/d/yy h:mm",
+    37: "#,##0 ;(#,##0)", 38: "#,##0 ;[Red](#,##0)", 39: "#,##0.00;(#,##0.00)", 40: "#,##0.00;[Red](#,##0.00)",
+    45: "mm:ss", 46: "[h]:mm:ss", 47: "mmss.0", 48: "##0.0E+0", 49: "@",
+}
+
+CELL_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("sheet", StringType()),
+        StructField("sheet_no", IntegerType()),
+        StructField("cell", StringType()),
+        StructField("kind", StringType()),
+        StructField("value", StringType()),
+        StructField("formula", StringType()),
+        StructField("number_format", StringType()),
+    ]
+)
+
+TABLE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("table_name", StringType()),
+        StructField("sheet", StringType()),
+        StructField("ref", StringType()),
+        StructField("header_rows", IntegerType()),
+    ]
+)
+
+
+class NotAnXlsxError(ValueError):
+    """The bytes are not an ``.xlsx`` package (for example a legacy ``.xls`` file)."""
+
+
+def _open(path: str, content: bytes) -> zipfile.ZipFile:
+    if content[:8] == b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1":
+        raise NotAnXlsxError(f"{path} is a legacy binary .xls workbook; save it as .xlsx")
+    try:
+        return zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile as e:
+        raise NotAnXlsxError(f"{path} is not an .xlsx workbook: {e}") from e
+
+
+def _rels(z: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """Relationship id -> target part name, for the part ``part``."""
+    folder, name = posixpath.split(part)
+    rel_part = posixpath.join(folder, "_rels", name + ".rels")
+    if rel_part not in z.namelist():
+        return {}
+    out = {}
+    for el in ET.fromstring(z.read(rel_part)).iter(f"{PKG_REL}Relationship"):
+        target = el.get("Target")
+        out[el.get("Id")] = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join(folder, target))
+    return out
+
+
+def _text(el: ET.Element) -> str:
+    """Concatenated text of an ``<si>``/``<is>`` element (plain or rich runs)."""
+    return "".join(t.text or "" for t in el.iter(f"{MAIN}t"))
+
+
+def _shared_strings(z: zipfile.ZipFile, part: str | None) -> list[str]:
+    if not part or part not in z.namelist():
+        return []
+    out = []
+    for _, el in ET.iterparse(z.open(part)):
+        if el.tag == f"{MAIN}si":
+            out.append(_text(el))
+            el.clear()
+    return out
+
+
+def _styles(z: zipfile.ZipFile, part: str | None) -> list[str]:
+    """Number format code of each cell style index."""
+    if not part or part not in z.namelist():
+        return []
+    root = ET.fromstring(z.read(part))
+    custom = {int(f.get("numFmtId")): f.get("formatCode") for f in root.iter(f"{MAIN}numFmt")}
+    xfs = root.find(f"{MAIN}cellXfs")
+    out = []
+    for xf in (xfs if xfs is not None else []):
+        fid = int(xf.get("numFmtId", "0"))
+        out.append(custom.get(fid, BUILTIN_FORMATS.get(fid, "General")))
+    return out
+
+
+def _workbook_parts(z: zipfile.ZipFile):
+    root_rels = _rels(z, "")
+    wb_part = next((t for t in root_rels.values() if t.endswith("workbook.xml")), "xl/workbook.xml")
+    wb_rels = _rels(z, wb_part)
+    wb = ET.fromstring(z.read(wb_part))
+    sheets = [
+        (el.get("name"), wb_rels.get(el.get(f"{REL}id")))
+        for el in wb.iter(f"{MAIN}sheet")
+    ]
+    rel_types = {}
+    rel_part = posixpath.join(posixpath.dirname(wb_part), "_rels", posixpath.basename(wb_part) + ".rels")
+    if rel_part in z.namelist():
+        for el in ET.fromstring(z.read(rel_part)).iter(f"{PKG_REL}Relationship"):
+            rel_types[el.get("Type").rsplit("/", 1)[-1]] = wb_rels[el.get("Id")]
+    return sheets, rel_types.get("sharedStrings"), rel_types.get("styles")
+
+
+def workbook_cells(path: str, content: bytes) -> Iterator[tuple]:
+    """Every stored cell of one workbook as tuples in :data:`CELL_SCHEMA` order."""
+    with _open(path, content) as z:
+        sheets, sst_part, styles_part = _workbook_parts(z)
+        strings = _shared_strings(z, sst_part)
+        formats = _styles(z, styles_part)
+        for sheet_no, (name, part) in enumerate(sheets, start=1):
+            if part is None or part not in z.namelist():
+                continue
+            for _, el in ET.iterparse(z.open(part)):
+                if el.tag != f"{MAIN}c":
+                    continue
+                ref, t, s = el.get("r"), el.get("t", "n"), el.get("s")
+                fmt = formats[int(s)] if s is not None and int(s) < len(formats) else None
+                f_el, v_el, is_el = el.find(f"{MAIN}f"), el.find(f"{MAIN}v"), el.find(f"{MAIN}is")
+                v = v_el.text if v_el is not None else None
+                formula = f_el.text if f_el is not None else None
+                if formula is not None:
+                    kind, value = "formula", v
+                elif t == "s":
+                    kind, value = "string", strings[int(v)] if v is not None else ""
+                elif t == "inlineStr":
+                    kind, value = "string", _text(is_el) if is_el is not None else ""
+                elif t == "str":
+                    kind, value = "string", v or ""
+                elif t == "b":
+                    kind, value = "boolean", v
+                elif t == "e":
+                    kind, value = "error", v
+                elif v is None:
+                    kind, value = "blank", None
+                else:
+                    kind, value = "number", v
+                if kind == "string" or kind in ("boolean", "error"):
+                    fmt = None
+                yield (path, name, sheet_no, ref, kind, value, formula, fmt)
+                el.clear()
+
+
+def workbook_tables(path: str, content: bytes) -> Iterator[tuple]:
+    """Named tables of one workbook as tuples in :data:`TABLE_SCHEMA` order."""
+    with _open(path, content) as z:
+        sheets, _, _ = _workbook_parts(z)
+        for name, part in sheets:
+            if part is None:
+                continue
+            for target in _rels(z, part).values():
+                if "/tables/" not in "/" + target or target not in z.namelist():
+                    continue
+                t = ET.fromstring(z.read(target))
+                yield (path, t.get("name") or t.get("displayName"), name, t.get("ref"), int(float(t.get("headerRowCount", "1"))))
+
+
+def _batches(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    buf = []
+    for r in rows:
+        buf.append(r)
+        if len(buf) >= BATCH_ROWS:
+            yield pd.DataFrame(buf, columns=columns)
+            buf = []
+    if buf:
+        yield pd.DataFrame(buf, columns=columns)
+
+
+def _decoder(fn, schema: StructType):
+    columns = schema.fieldNames()
+
+    def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for path, content in zip(frame["path"], frame["content"]):
+                yield from _batches(fn(path, bytes(content)), columns)
+
+    return decode
+
+
+def read_workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Workbook files under ``path`` as ``path, content`` rows; Spark packs them into tasks."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "content")
+
+
+def decode_cells(files: DataFrame) -> DataFrame:
+    """Cells of every workbook in ``files`` (``path, content``)."""
+    return files.mapInPandas(_decoder(workbook_cells, CELL_SCHEMA), CELL_SCHEMA)
+
+
+def decode_tables(files: DataFrame) -> DataFrame:
+    """Named tables of every workbook in ``files`` (``path, content``)."""
+    return files.mapInPandas(_decoder(workbook_tables, TABLE_SCHEMA), TABLE_SCHEMA)
