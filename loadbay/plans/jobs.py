@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from loadbay.operators.tables import default_lake_root, publish, with_user_sql
-from loadbay.plans.load import LoadContext, file_frame, run_load
+from loadbay.operators.tables import default_lake_root
+from loadbay.plans.load import LoadContext, run_load
 from loadbay.sources.landing import LandingZone
 
 # Definitions of the zone, by feed.
@@ -58,6 +57,10 @@ def load_claims_daily(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, CLAIMS_DAILY)
 
 
+def load_claims_weekly_pipe(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, CLAIMS_WEEKLY_PIPE)
+
+
 def load_claims_semicolon_crlf(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, CLAIMS_SEMICOLON_CRLF)
 

@@ -157,8 +157,15 @@ class CatalogDatabase(SourceDatabase):
         for qualified, path in self.tables.items():
             schema, _, name = qualified.rpartition(".")
             if schema:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
-                if not self.spark.catalog.tableExists(qualified):
+                from loadbay.operators.tables import quote_ident, same_dir, table_location
+
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(schema)}")
+                current = table_location(self.spark, qualified)
+                if current is not None and not same_dir(current, path):
+                    # External table: dropping the entry leaves the source files alone.
+                    self.spark.sql(f"DROP TABLE {quote_ident(schema)}.{quote_ident(name)}")
+                    current = None
+                if current is None:
                     self.spark.catalog.createTable(qualified, path=path, source="parquet")
             self.spark.read.parquet(path).createOrReplaceTempView(name)
 
