@@ -92,72 +92,63 @@ def _widths_for(max_count: int) -> list[int]:
     raise ValueError(f"a record has {max_count + 1} fields, more than {WIDTHS[-1] - 1} supported")
 
 
-def _struct_to_array(width: int):
-    def convert(s: Column) -> Column:
-        return F.array(*[s.getField(f"c{i}") for i in range(width)])
-
-    return convert
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (control characters escaped)."""
+    out = []
+    for ch in value:
+        if ch in ("\\", "'"):
+            out.append("\\" + ch)
+        elif ord(ch) < 0x20 or 0xE000 <= ord(ch) <= 0xF8FF:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
 
 
-def _parse_array(text: Column, delim: Column, count: Column, plan: dict[str, int]) -> Column:
-    """``from_csv`` of ``text`` plus the sentinel field, as ``array<string>``."""
-    arr = None
+def _parse_sql(text: str, delim: str, count: str, plan: dict[str, int]) -> str:
+    """SQL for ``from_csv`` of ``text`` plus the sentinel field, as ``array<string>``."""
+    branches = []
     for d, mx in plan.items():
-        for w in _widths_for(mx):
-            schema = ", ".join(f"c{i} STRING" for i in range(w))
-            parsed = F.from_csv(F.concat(text, F.lit(_suffix(d))), schema, csv_options(d))
-            # Bound through a lambda so the struct is parsed once, not once per field.
-            val = F.element_at(F.transform(F.array(parsed), _struct_to_array(w)), 1)
-            cond = (delim == d) & (count <= w - 2)
-            arr = F.when(cond, val) if arr is None else arr.when(cond, val)
-    return arr if arr is not None else F.lit(None).cast("array<string>")
-
-
-def _ends_with(suffix: str):
-    def test(x: Column) -> Column:
-        return x.endswith(suffix)
-
-    return test
-
-
-def _exact_fields(arr: Column, delim: Column, plan: dict[str, int]) -> Column:
-    """Cut a parsed array at the sentinel, leaving exactly the record's fields."""
-    sentinel = F.array_position(arr, MARK).cast("int")
+        (w,) = _widths_for(mx)
+        schema = ", ".join(f"c{i} STRING" for i in range(w))
+        opts = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in csv_options(d).items())
+        parsed = f"from_csv(concat(`{text}`, {sql_literal(_suffix(d))}), {sql_literal(schema)}, map({opts}))"
+        # Bound through a lambda so the struct is parsed once, not once per field.
+        fields = ", ".join(f"s.c{i}" for i in range(w))
+        branches.append(f"WHEN `{delim}` = {sql_literal(d)} AND `{count}` <= {w - 2} THEN transform(array({parsed}), s -> array({fields}))[0]")
+    if not branches:
+        return "CAST(NULL AS ARRAY<STRING>)"
+    return "CASE " + " ".join(branches) + " END"
+
+
+def _exact_sql(delim: str, plan: dict[str, int]) -> str:
+    """SQL lambda body over parsed array ``a``: cut at the sentinel, leaving the record's fields."""
+    mark = sql_literal(MARK)
+    hit = "CASE " + " ".join(
+        f"WHEN `{delim}` = {sql_literal(d)} THEN CAST(array_position(transform(a, x -> endswith(x, {sql_literal(_suffix(d))})), true) AS INT)"
+        for d in plan
+    ) + " END"
+    slen = "CASE " + " ".join(f"WHEN `{delim}` = {sql_literal(d)} THEN {len(_suffix(d))}" for d in plan) + " END"
+    sentinel = f"CAST(array_position(a, {mark}) AS INT)"
     # A quote left open swallows the sentinel into the last field.
-    suffix_hit = None
-    suffix_len = None
-    for d in plan:
-        hit = F.array_position(F.transform(arr, _ends_with(_suffix(d))), True).cast("int")
-        suffix_hit = F.when(delim == d, hit) if suffix_hit is None else suffix_hit.when(delim == d, hit)
-        n = F.lit(len(_suffix(d)))
-        suffix_len = F.when(delim == d, n) if suffix_len is None else suffix_len.when(delim == d, n)
-    if suffix_hit is None:
-        return F.lit(None).cast("array<string>")
-    last = F.element_at(arr, F.greatest(suffix_hit, F.lit(1)))
     return (
-        F.when(sentinel > 0, F.slice(arr, 1, sentinel - 1))
-        .when(
-            suffix_hit > 0,
-            F.concat(
-                F.slice(arr, 1, suffix_hit - 1),
-                F.array(F.substring(last, 1, F.length(last) - suffix_len)),
-            ),
-        )
-        .when(arr.isNotNull(), F.raise_error(F.lit("delimited record could not be split")))
+        f"CASE WHEN {sentinel} > 0 THEN slice(a, 1, {sentinel} - 1) "
+        f"WHEN {hit} > 0 THEN concat(slice(a, 1, {hit} - 1), array(substring(a[{hit} - 1], 1, length(a[{hit} - 1]) - {slen}))) "
+        f"WHEN a IS NOT NULL THEN raise_error('delimited record could not be split') END"
     )
 
 
 def with_fields(df: DataFrame, text: str, delim: str, count: str, plan: dict[str, int], out: str) -> DataFrame:
-    """Add column ``out``: the fields of ``text`` split by the row's delimiter.
+    """Add column ``out``: the fields of column ``text`` split by the row's delimiter.
 
     ``plan`` maps each delimiter to the largest delimiter count among its lines.
-    The parse is kept in its own projection so it runs once per line.
+    The whole split is one SQL expression; the lambda binds the parse once, so
+    however the optimizer inlines ``out``, each copy runs ``from_csv`` once.
     """
-    parsed = _parse_array(F.col(text), F.col(delim), F.col(count), plan)
-    # The lambda binds the parse once: however the optimizer inlines ``out``,
-    # each inlined copy runs ``from_csv`` a single time.
-    bound = F.transform(F.array(parsed), lambda a: _exact_fields(a, F.col(delim), plan))
-    return df.withColumn(out, F.element_at(bound, 1))
+    if not plan:
+        return df.withColumn(out, F.lit(None).cast("array<string>"))
+    expr = f"transform(array({_parse_sql(text, delim, count, plan)}), a -> {_exact_sql(delim, plan)})[0]"
+    return df.withColumn(out, F.expr(expr))
 
 
 def header_names(fields: Column, has_header: Column) -> Column:
@@ -334,6 +325,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             lines.where(F.col("kept") & ~F.col("blank"))
             .groupBy("file_id")
             .agg(F.min("line_no").alias("header_line_no"), F.max("n_delims").alias("max_delims"))
+            .cache()
         )
         # Only the header line of each file is decoded again, not the whole file.
         head_rows = zone.file_lines.join(per_file(info.join(heads, "file_id")), "file_id").where(
@@ -389,6 +381,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
     scan = DelimitedScan(files=scan_files, lines=lines, plan=plan)
     scan.raw_layouts()
     cached.unpersist()
+    heads.unpersist()
     return scan
 
 
