@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.session import keep
+
 # Columns whose estimate is at most this are counted exactly as well.
 EXACT_BELOW = 1000
 
@@ -41,7 +43,8 @@ def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     lg = _long(df)
     est = lg.groupBy("column_name").agg(
         F.count("*").alias("rows"), F.approx_count_distinct("value", rsd).alias("estimate")
-    ).cache()
+    )
+    est = keep(est)
     small = [r.column_name for r in est.where(F.col("estimate") <= EXACT_BELOW).select("column_name").collect()]
     exact = (
         lg.where(F.col("column_name").isin(small))

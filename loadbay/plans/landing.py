@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.session import bounded_broadcast
+from loadbay.session import bounded_broadcast, keep
 from loadbay.sources.landing import LandingZone
 from loadbay.spec import SqlServerSource
 
@@ -77,7 +77,8 @@ def line_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     1/accuracy), merged across tasks, so no definition's lines are gathered.
     """
     zone = LandingZone(spark, root)
-    files = zone.landed_files.where(F.col("def_id").isNotNull()).select("file_id", "def_id").distinct().cache()
+    files = zone.landed_files.where(F.col("def_id").isNotNull()).select("file_id", "def_id").distinct()
+    files = keep(files)
     lines = zone.file_lines.select("file_id", F.octet_length("raw").alias("len")).join(
         bounded_broadcast(files, files.count()), "file_id"
     )

@@ -12,7 +12,8 @@ from loadbay.spec import ExcelSource
 
 
 def _cells(zone: LandingZone) -> DataFrame:
-    return zone.sheet_cells.dropDuplicates(["file_id", "sheet", "cell"])
+    # Stored cells never repeat, so no de-duplication shuffle is needed.
+    return zone.sheet_cells
 
 
 def excel_sheet_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Plans with wide parse expressions are kept short in the session's history.
+    "spark.sql.maxPlanStringLength": "20000",
 }
 
 
@@ -66,3 +68,18 @@ def bounded_broadcast(df, rows: int, limit: int = BROADCAST_ROWS):
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if rows <= limit else df
+
+
+# Small per-file tables kept in memory while a job plans and runs; the oldest
+# are released first, after which a frame that used one recomputes it.
+KEEP_CACHED = 6
+_kept: list = []
+
+
+def keep(df):
+    """Cache a small derived table, releasing the oldest kept beyond :data:`KEEP_CACHED`."""
+    df = df.cache()
+    _kept.append(df)
+    while len(_kept) > KEEP_CACHED:
+        _kept.pop(0).unpersist()
+    return df

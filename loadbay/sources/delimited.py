@@ -47,7 +47,7 @@ from loadbay.functions.text import (
     is_blank,
     replacing_decoder,
 )
-from loadbay.session import bounded_broadcast, spread
+from loadbay.session import bounded_broadcast, keep, spread
 from loadbay.sources.landing import LandingZone
 from loadbay.spec import CsvSource, LoadDefinition
 
@@ -300,7 +300,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
     else:
         info = info.withColumn("lead", F.lit(None).cast("binary")).withColumn("first_line", F.lit(None).cast("long"))
 
-    info = info.cache()
+    info = keep(info)
     n_files = info.count()
 
     def per_file(df: DataFrame) -> DataFrame:
@@ -325,15 +325,15 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             lines.where(F.col("kept") & ~F.col("blank"))
             .groupBy("file_id")
             .agg(F.min("line_no").alias("header_line_no"), F.max("n_delims").alias("max_delims"))
-            .cache()
         )
+        heads = keep(heads)
         # Only the header line of each file is decoded again, not the whole file.
         head_rows = zone.file_lines.join(per_file(info.join(heads, "file_id")), "file_id").where(
             F.col("line_no") == F.col("header_line_no")
         )
         head_text = decoded(head_rows, wide_scan=False).select("file_id", F.col("text").alias("header_text"))
         base = info.join(heads, "file_id", "left").join(head_text, "file_id", "left")
-        cached = base.cache()
+        cached = keep(base)
         plan = {
             r.delim: int(r.m)
             for r in cached.groupBy("delim").agg(F.max("max_delims").alias("m")).collect()
@@ -346,8 +346,8 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             base.withColumn("names", F.when(F.col("header_text").isNotNull(), names).otherwise(F.array()))
             .withColumn("ncols", F.size("names"))
             .withColumn("norm_names", F.transform("names", lambda x, i: normalize_name_col(x, i)))
-            .cache()
         )
+        file_info = keep(file_info)
         scan_files = file_info
 
         slim = file_info.select(
@@ -380,8 +380,6 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
         lines = lines.withColumn("role", role)
     scan = DelimitedScan(files=scan_files, lines=lines, plan=plan)
     scan.raw_layouts()
-    cached.unpersist()
-    heads.unpersist()
     return scan
 
 

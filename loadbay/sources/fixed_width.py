@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.names import normalized_names
 from loadbay.functions.text import drop_cr, is_blank, strip_low, utf8_text
-from loadbay.session import bounded_broadcast, spread
+from loadbay.session import bounded_broadcast, keep, spread
 from loadbay.sources.landing import LandingZone
 from loadbay.spec import FixedWidthSource, LoadDefinition
 
 
 def fixed_width_lines(zone: LandingZone, files: DataFrame) -> DataFrame:
     """Decoded lines of ``files`` (``file_id, def_id``): adds ``text``."""
-    files = files.cache()
+    files = keep(files)
     joined = zone.file_lines.join(bounded_broadcast(files, files.count()), "file_id")
     return spread(joined, "file_id", "line_no").select(
         "file_id", "def_id", "line_no", drop_cr(utf8_text(F.col("raw"))).alias("text")

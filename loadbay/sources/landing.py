@@ -31,6 +31,11 @@ class LandingZone:
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        from loadbay.session import configure
+
+        configure(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 

@@ -61,7 +61,7 @@ def regions(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefinition]
         "file_id", "def_id", "sheet_name", "r0", "c0", "r1", "c1", "has_header",
         F.lit(1).alias("header_rows"), F.lit(True).alias("header_is_first_kept"),
     )
-    tables = zone.sheet_tables.dropDuplicates(["file_id", "table_name"])
+    tables = zone.sheet_tables
     first, last = F.split(F.col("ref"), ":").getItem(0), F.split(F.col("ref"), ":").getItem(1)
     fr, fc = row_col(first)
     lr, lc = row_col(F.coalesce(last, first))
@@ -80,7 +80,7 @@ def regions(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefinition]
 def region_cells(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefinition]) -> DataFrame:
     """Stored cells inside each workbook's region, with row, column and text."""
     reg = regions(zone, files, defs)
-    cells = zone.sheet_cells.dropDuplicates(["file_id", "sheet", "cell"])
+    cells = zone.sheet_cells
     row, col = row_col(F.col("cell"))
     cells = cells.select(
         "file_id", "sheet", "sheet_no", row.alias("row"), col.alias("col"),
@@ -147,11 +147,15 @@ class WorkbookScan:
         ).otherwise(generated)
         return j.select("file_id", "col", pos.alias("column_pos"), name.alias("column_name"))
 
-    def long(self) -> DataFrame:
-        """One row per data row and region column: ``file_id, row_no, column_pos, column_name, value``."""
-        data_cells = self.cells.join(self.stats.select("file_id", "header_last_row"), "file_id").where(
+    def _data_cells(self) -> DataFrame:
+        """Region cells below the header rows."""
+        return self.cells.join(self.stats.select("file_id", "header_last_row"), "file_id").where(
             F.col("header_last_row").isNull() | (F.col("row") > F.col("header_last_row"))
         )
+
+    def long(self) -> DataFrame:
+        """One row per data row and region column: ``file_id, row_no, column_pos, column_name, value``."""
+        data_cells = self._data_cells()
         rows = data_cells.select("file_id", "row").distinct()
         names = self.names()
         grid = rows.join(names, "file_id")
@@ -183,10 +187,14 @@ class WorkbookScan:
                     out_cols.append(n)
         if not out_cols:
             raise ValueError("the inputs yield no column")
-        lg = self.long().withColumn("norm", normalize_name_col(F.col("column_name"), F.col("column_pos")))
-        keys = ["file_id", "row_no"]
-        agg = lg.groupBy(*keys).agg(
-            *[F.max(F.when(F.col("norm") == c, F.col("value"))).alias(c) for c in out_cols]
+        names = self.names().select(
+            "file_id", "col", normalize_name_col(F.col("column_name"), F.col("column_pos")).alias("norm")
+        )
+        # Absent cells need no grid: a column missing from a row's cells is null after the pivot.
+        cells = self._data_cells().join(names, ["file_id", "col"])
+        keys = ["file_id", "row"]
+        agg = cells.groupBy(*keys).agg(
+            *[F.max(F.when(F.col("norm") == c, F.col("text"))).alias(c) for c in out_cols]
         )
         cols = ([F.col("file_id")] if with_file_id else []) + [F.col(c) for c in out_cols]
         return agg.select(*cols)
