@@ -276,14 +276,23 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
     """
     spark = zone.spark
     csv_defs = {k: d for k, d in defs.items() if isinstance(d.source, CsvSource)}
-    attrs_rows = [
-        (k, d.source.delimiter, d.source.has_header, d.source.charset, d.source.skip) for k, d in csv_defs.items()
-    ]
-    attrs = spark.createDataFrame(
-        attrs_rows, "def_id long, delim string, has_header boolean, charset string, skip int"
+    # Definition options become column expressions keyed by def_id: the set of
+    # definitions is configuration, so no join is needed to attach them.
+    def by_def(field: str, dtype: str) -> Column:
+        expr = None
+        for k, d in csv_defs.items():
+            v = F.lit(getattr(d.source, field))
+            expr = F.when(F.col("def_id") == k, v) if expr is None else expr.when(F.col("def_id") == k, v)
+        return (expr if expr is not None else F.lit(None)).cast(dtype)
+
+    info = files.where(F.col("def_id").isin(list(csv_defs))).select(
+        "file_id",
+        "def_id",
+        by_def("delimiter", "string").alias("delim"),
+        by_def("has_header", "boolean").alias("has_header"),
+        by_def("charset", "string").alias("charset"),
+        by_def("skip", "int").alias("skip"),
     )
-    # One row per definition: its size is known here, so broadcasting it is safe.
-    info = files.join(F.broadcast(attrs), "def_id")
     delimiters = sorted({d.source.delimiter for d in csv_defs.values()})
     charsets = {d.source.charset for d in csv_defs.values()}
     keys = zone.file_lines.select("file_id", "line_no")
@@ -313,13 +322,15 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
         else:
             effective.add(cs)
 
-    def decoded(lines: DataFrame, wide_scan: bool = True) -> DataFrame:
-        if wide_scan:
-            lines = spread(lines, "file_id", "line_no")
+    def decoded(lines: DataFrame) -> DataFrame:
         return _decode(lines, sorted(effective), delimiters)
 
+    # Spread before the per-file join: filters on decoded text are pushed down
+    # into that join, so it must already run in many tasks.
+    raw_lines = spread(zone.file_lines, "file_id", "line_no")
+
     with replacing_decoder(spark):
-        lines = decoded(zone.file_lines.join(per_file(info), "file_id"))
+        lines = decoded(raw_lines.join(per_file(info), "file_id"))
         # Fixed-width aggregates only, so Spark keeps a hash aggregate with map-side combine.
         heads = (
             lines.where(F.col("kept") & ~F.col("blank"))
@@ -331,8 +342,8 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
         head_rows = zone.file_lines.join(per_file(info.join(heads, "file_id")), "file_id").where(
             F.col("line_no") == F.col("header_line_no")
         )
-        head_text = decoded(head_rows, wide_scan=False).select("file_id", F.col("text").alias("header_text"))
-        base = info.join(heads, "file_id", "left").join(head_text, "file_id", "left")
+        head_text = decoded(head_rows).select("file_id", F.col("text").alias("header_text"))
+        base = info.join(per_file(heads), "file_id", "left").join(per_file(head_text), "file_id", "left")
         cached = keep(base)
         plan = {
             r.delim: int(r.m)
@@ -366,7 +377,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             "norm_names",
             "ncols",
         )
-        lines = decoded(zone.file_lines.join(per_file(slim), "file_id"))
+        lines = decoded(raw_lines.join(per_file(slim), "file_id"))
         role = (
             F.when(~F.col("kept"), F.lit("skipped"))
             .when(F.col("blank"), F.lit("blank"))
