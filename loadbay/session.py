@@ -10,7 +10,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Plans with wide parse expressions are kept short in the session's history.
     "spark.sql.maxPlanStringLength": "20000",
 }
