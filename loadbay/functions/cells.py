@@ -11,6 +11,8 @@ A1 = re.compile(r"^\$?([A-Za-z]{1,3})\$?([0-9]+)$")
 DATE_PATTERN = "MM-dd-yyyy HH:mm:ss"
 # Day serials count from 1899-12-30 (the 1900 date system as spreadsheets store it).
 SERIAL_EPOCH = "1899-12-30 00:00:00"
+# Fixed-decimal formats are applied up to this many decimals.
+MAX_DECIMALS = 6
 
 
 def column_index(letters: str) -> int:
@@ -83,9 +85,38 @@ def serial_text(serial: Column) -> Column:
     return F.date_format(ts, DATE_PATTERN)
 
 
-def number_text(value: Column) -> Column:
-    """A stored number as plain text: integers without a fraction, no exponent."""
+def number_text(value: Column, number_format: Column | None = None) -> Column:
+    """A stored number as shown: common formats applied, else plain text.
+
+    ``0.00``-style formats fix the decimals, ``#,##0.00`` adds grouping, ``0%``
+    shows a percentage and ``0.00E+00`` scientific notation; anything else is
+    plain text with integers shown without a fraction.
+    """
     d = value.try_cast("double")
+    plain_text = _plain_number(value, d)
+    if number_format is None:
+        return plain_text
+    fmt = F.coalesce(number_format, F.lit("General"))
+    decimals = F.length(F.regexp_extract(fmt, r"\.(0+)", 1))
+
+    def by_decimals(render) -> Column:
+        expr = None
+        for n in range(MAX_DECIMALS + 1):
+            expr = F.when(decimals == n, render(n)) if expr is None else expr.when(decimals == n, render(n))
+        return expr
+
+    return (
+        F.when(d.isNull(), value)
+        .when(decimals > MAX_DECIMALS, plain_text)
+        .when(fmt.rlike(r"^0(\.0+)?$"), by_decimals(lambda n: F.format_string(f"%.{n}f", d)))
+        .when(fmt.rlike(r"^#,##0(\.0+)?$"), by_decimals(lambda n: F.format_number(d, n)))
+        .when(fmt.rlike(r"^0(\.0+)?%$"), by_decimals(lambda n: F.format_string(f"%.{n}f%%", d * 100)))
+        .when(fmt.rlike(r"^0(\.0+)?E\+00$"), by_decimals(lambda n: F.format_string(f"%.{n}E", d)))
+        .otherwise(plain_text)
+    )
+
+
+def _plain_number(value: Column, d: Column) -> Column:
     plain = F.regexp_replace(
         F.regexp_replace(d.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ""
     )
@@ -110,6 +141,6 @@ def cell_text(kind: Column, value: Column, number_format: Column) -> Column:
         .when(kind == "boolean", F.when(value.isin("1", "TRUE", "true"), F.lit("TRUE")).otherwise(F.lit("FALSE")))
         .when(kind == "formula", F.coalesce(value, F.lit("")))
         .when((kind == "number") & is_date_format(number_format), serial_text(value.try_cast("double")))
-        .when(kind == "number", number_text(value))
+        .when(kind == "number", number_text(value, number_format))
         .otherwise(F.coalesce(value, F.lit("")))
     )
