@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.cells import cell_text, is_a1, parse_a1, row_col
 from loadbay.functions.names import normalize_name_col, normalized_names
+from loadbay.session import bounded_broadcast, keep
 from loadbay.sources.landing import LandingZone
 from loadbay.spec import ExcelSource, LoadDefinition
 
@@ -77,9 +78,10 @@ def regions(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefinition]
     return plain.unionByName(named)
 
 
-def region_cells(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefinition]) -> DataFrame:
-    """Stored cells inside each workbook's region, with row, column and text."""
-    reg = regions(zone, files, defs)
+def region_cells(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefinition]) -> tuple[DataFrame, int]:
+    """Stored cells inside each workbook's region, with row, column and text; and the workbook count."""
+    reg = keep(regions(zone, files, defs))
+    n_books = reg.count()
     cells = zone.sheet_cells
     row, col = row_col(F.col("cell"))
     cells = cells.select(
@@ -95,11 +97,13 @@ def region_cells(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefini
         & (F.col("r1").isNull() | (F.col("row") <= F.col("r1")))
         & (F.col("c1").isNull() | (F.col("col") <= F.col("c1")))
     )
-    return cells.join(reg, "file_id").where(on_sheet & inside)
+    # One row per workbook: broadcast under a counted bound, so a huge workbook never
+    # lands in one task of a shuffle join.
+    return cells.join(bounded_broadcast(reg, n_books), "file_id").where(on_sheet & inside), n_books
 
 
 def read_regions(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefinition]) -> "WorkbookScan":
-    cells = region_cells(zone, files, defs)
+    cells, n_books = region_cells(zone, files, defs)
     stats = cells.groupBy(
         "file_id", "def_id", "r0", "c0", "c1", "has_header", "header_rows", "header_is_first_kept"
     ).agg(F.min("row").alias("first_row"), F.max("col").alias("max_col"))
@@ -120,15 +124,19 @@ def read_regions(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefini
             ),
         ).alias("header_last_row"),
     )
-    return WorkbookScan(cells, stats)
+    return WorkbookScan(cells, keep(stats), n_books)
 
 
 class WorkbookScan:
     """Region cells plus per-workbook header facts, with long and wide views."""
 
-    def __init__(self, cells: DataFrame, stats: DataFrame):
+    def __init__(self, cells: DataFrame, stats: DataFrame, n_books: int):
         self.cells = cells
         self.stats = stats
+        self.n_books = n_books
+
+    def _per_book(self, df: DataFrame) -> DataFrame:
+        return bounded_broadcast(df, self.n_books)
 
     def names(self) -> DataFrame:
         """Column position and name per workbook: ``file_id, column_pos, column_name``."""
@@ -136,7 +144,7 @@ class WorkbookScan:
             "file_id", "c0", "has_header", "header_row",
             F.explode(F.sequence(F.col("c0"), F.col("last_col"))).alias("col"),
         )
-        header = self.cells.join(self.stats.select("file_id", "header_row"), "file_id").where(
+        header = self.cells.join(self._per_book(self.stats.select("file_id", "header_row")), "file_id").where(
             F.col("row") == F.col("header_row")
         ).select("file_id", "col", F.col("text").alias("htext"))
         j = cols.join(header, ["file_id", "col"], "left")
@@ -149,7 +157,7 @@ class WorkbookScan:
 
     def _data_cells(self) -> DataFrame:
         """Region cells below the header rows."""
-        return self.cells.join(self.stats.select("file_id", "header_last_row"), "file_id").where(
+        return self.cells.join(self._per_book(self.stats.select("file_id", "header_last_row")), "file_id").where(
             F.col("header_last_row").isNull() | (F.col("row") > F.col("header_last_row"))
         )
 
@@ -191,7 +199,8 @@ class WorkbookScan:
             "file_id", "col", normalize_name_col(F.col("column_name"), F.col("column_pos")).alias("norm")
         )
         # Absent cells need no grid: a column missing from a row's cells is null after the pivot.
-        cells = self._data_cells().join(names, ["file_id", "col"])
+        names = keep(names)
+        cells = self._data_cells().join(bounded_broadcast(names, names.count()), ["file_id", "col"])
         keys = ["file_id", "row"]
         agg = cells.groupBy(*keys).agg(
             *[F.max(F.when(F.col("norm") == c, F.col("text"))).alias(c) for c in out_cols]
