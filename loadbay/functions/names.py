@@ -11,7 +11,7 @@ Rules, applied in order:
 7. an empty result becomes ``c<position>``.
 
 Everything else (``$ : ? [ ] = +``, digits, non-ASCII letters) survives.  The rules
-exist twice: :func:`normalize_name` for renaming DataFrame columns on the driver and
+exist twice: :func:`normalize_name` for renaming DataFrame columns on the Spark driver and
 :func:`normalize_name_col` for tables of names, where the names are data.
 """
 

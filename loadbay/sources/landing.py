@@ -68,7 +68,7 @@ class LandingZone:
         """Every definition, parsed and checked, keyed by ``def_id``.
 
         Definitions are configuration (a few dozen rows), so they are read once to
-        the driver, where loads are planned from them.
+        the Spark driver, where loads are planned from them.
         """
         rows = self.definitions.select("def_id", "definition").collect()
         return {r.def_id: validate(r.definition) for r in rows}

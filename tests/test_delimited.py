@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from reference import scan_file, tokenize
+from plain_rules import scan_file, tokenize
 
 from loadbay.plans import scans
 from loadbay.sources.delimited import scan_delimited

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from reference import cut_fixed
+from plain_rules import cut_fixed
 
 from loadbay.plans import scans
 from loadbay.sources.fixed_width import cut_long, cut_wide

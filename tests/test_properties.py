@@ -6,7 +6,7 @@ import shutil
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reference import cut_fixed
+from plain_rules import cut_fixed
 
 from loadbay.plans import scans
 

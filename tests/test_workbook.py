@@ -4,7 +4,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from reference import region_rows
+from plain_rules import region_rows
 
 from loadbay.functions.cells import column_letters, parse_a1, parse_range
 from loadbay.plans import workbooks
