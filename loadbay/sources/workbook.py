@@ -165,10 +165,14 @@ class WorkbookScan:
         """One row per data row and region column: ``file_id, row_no, column_pos, column_name, value``."""
         data_cells = self._data_cells()
         rows = data_cells.select("file_id", "row").distinct()
-        names = self.names()
-        grid = rows.join(names, "file_id")
+        # Each data row expands its own column range; names and values then join one to one.
+        bounds = self._per_book(self.stats.select("file_id", "c0", "last_col"))
+        slots = rows.join(bounds, "file_id").select(
+            "file_id", "row", F.explode(F.sequence(F.col("c0"), F.col("last_col"))).alias("col")
+        )
+        names = self.names().select("file_id", "col", "column_pos", "column_name")
         values = data_cells.select("file_id", "row", "col", F.col("text").alias("value"))
-        out = grid.join(values, ["file_id", "row", "col"], "left")
+        out = slots.join(names, ["file_id", "col"]).join(values, ["file_id", "row", "col"], "left")
         return out.select(
             "file_id", F.col("row").cast("int").alias("row_no"), "column_pos", "column_name", "value"
         )
