@@ -85,11 +85,15 @@ def delimiter_count(text: Column, delim: Column, delimiters: list[str]) -> Colum
 
 
 def _widths_for(max_count: int) -> list[int]:
-    """The struct width for a delimiter: room for every field plus the sentinel."""
+    """The struct width for a delimiter: room for every field plus the sentinel.
+
+    Widths come in powers of four so plans repeat; past the last step the width
+    is exactly what the widest record needs.
+    """
     for w in WIDTHS:
         if w >= max_count + 2:
             return [w]
-    raise ValueError(f"a record has {max_count + 1} fields, more than {WIDTHS[-1] - 1} supported")
+    return [max_count + 2]
 
 
 def sql_literal(value: str) -> str:
