@@ -46,6 +46,7 @@ from loadbay.functions.text import (
     drop_bom_and_cr,
     is_blank,
     replacing_decoder,
+    strip_low,
 )
 from loadbay.session import bounded_broadcast, keep, spread
 from loadbay.sources.landing import LandingZone
@@ -285,7 +286,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
     def by_def(field: str, dtype: str) -> Column:
         expr = None
         for k, d in csv_defs.items():
-            v = F.lit(getattr(d.source, field))
+            v = F.lit(d.source.delimiter.isascii() if field == "ascii_delim" else getattr(d.source, field))
             expr = F.when(F.col("def_id") == k, v) if expr is None else expr.when(F.col("def_id") == k, v)
         return (expr if expr is not None else F.lit(None)).cast(dtype)
 
@@ -296,6 +297,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
         by_def("has_header", "boolean").alias("has_header"),
         by_def("charset", "string").alias("charset"),
         by_def("skip", "int").alias("skip"),
+        by_def("ascii_delim", "boolean").alias("ascii_delim"),
     )
     delimiters = sorted({d.source.delimiter for d in csv_defs.values()})
     charsets = {d.source.charset for d in csv_defs.values()}
@@ -334,7 +336,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
     raw_lines = spread(zone.file_lines, "file_id", "line_no")
 
     with replacing_decoder(spark):
-        lines = decoded(raw_lines.join(per_file(info), "file_id"))
+        lines = _head_facts(raw_lines.join(per_file(info), "file_id"), sorted(effective), delimiters)
         # Fixed-width aggregates only, so Spark keeps a hash aggregate with map-side combine.
         heads = (
             lines.where(F.col("kept") & ~F.col("blank"))
@@ -432,8 +434,8 @@ def _skip_thresholds(keys: DataFrame, info: DataFrame, max_skip: int, n_files: i
     return thr.select("file_id", F.col("t").alias("skip_through"))
 
 
-def _decode(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> DataFrame:
-    """Add ``text``, ``kept``, ``blank`` and ``n_delims`` to joined line rows."""
+def _text_and_kept(charsets: list[str]) -> tuple[Column, Column]:
+    """Decoded line text (BOM and one trailing CR removed) and the preamble flag, as expressions."""
     cs = F.col("charset")
     lead2 = F.substring("lead", 1, 2)
     eff = (
@@ -456,6 +458,38 @@ def _decode(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> Dat
     kept = F.when(F.col("skip") > 0, F.coalesce(F.col("line_no") > F.col("skip_through"), F.lit(False))).otherwise(
         F.lit(True)
     )
+    return text, kept
+
+
+def _head_facts(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> DataFrame:
+    """``file_id, line_no, kept, blank, n_delims`` for the header pass.
+
+    For UTF-8 and ISO-8859-1 files with an ASCII delimiter, a line is blank exactly
+    when its bytes (after a UTF-8 byte-order mark) are all at most 0x20, and the
+    delimiter occurs as often in the bytes as in the text; those lines are not
+    decoded in this pass.  The decode sits only in the other branch, so it runs
+    just for the remaining lines.
+    """
+    text, kept = _text_and_kept(charsets)
+    raw_text = F.col("raw").cast("string")
+    body = F.when(F.col("charset") == "UTF-8", F.regexp_replace(raw_text, "\\A\ufeff", "")).otherwise(raw_text)
+    fast = F.col("ascii_delim") & F.col("charset").isin("UTF-8", "ISO-8859-1")
+    raw_count = None
+    for d in delimiters:
+        n = ((F.octet_length("raw") - F.octet_length(F.replace(raw_text, F.lit(d), F.lit("")))) / F.lit(len(d.encode()))).cast("int")
+        raw_count = F.when(F.col("delim") == d, n) if raw_count is None else raw_count.when(F.col("delim") == d, n)
+    return lines.select(
+        "file_id",
+        "line_no",
+        kept.alias("kept"),
+        F.when(fast, strip_low(body) == "").otherwise(is_blank(text)).alias("blank"),
+        F.when(fast, raw_count).otherwise(delimiter_count(text, F.col("delim"), delimiters)).alias("n_delims"),
+    )
+
+
+def _decode(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> DataFrame:
+    """Add ``text``, ``kept``, ``blank`` and ``n_delims`` to joined line rows."""
+    text, kept = _text_and_kept(charsets)
     others = [c for c in lines.columns if c != "raw"]
     out = lines.select(*others, text.alias("text"), kept.alias("kept"))
     return out.select(
