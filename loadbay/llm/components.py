@@ -1,0 +1,38 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.llm.blocks import shared_table
+
+
+def contracted(links: DataFrame, large: bool) -> DataFrame:
+    """Link each node's neighbours (the larger ones, or the smaller ones and itself) to the smallest of them."""
+    if large:
+        links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    joined = links.join(least, "a")
+    if large:
+        return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    own = least.select("a", F.col("least").alias("b"))
+    return joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(own).where("a <> b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """From links ``a``, ``b`` between long ids: each linked ``node`` and the smallest id it can reach, ``root``.
+
+    Every round leaves the links in the shared checkpoint folder and at least halves
+    the distance to the smallest id, so long chains take few rounds.
+    """
+    ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    current, before = shared_table(ordered), None
+    while True:
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        current = shared_table(contracted(contracted(current, large=True), large=False))
+    roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
