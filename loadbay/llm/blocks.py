@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.session import checkpoint_dir
 
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = 2_000
 ANSWERS = "block long, owner int, payload binary"
 
 

@@ -221,7 +221,7 @@ def covered(symbols: Symbols, documents: np.ndarray, width: int, owners: int, sh
     counts = hi - lo
     at = np.repeat(first[rest], counts) + windows[np.repeat(lo - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
     steps += np.bincount(at, minlength=n + 1) - np.bincount(at + width, minlength=n + 1)
-    return np.cumsum(steps[:n]) > 0
+    return np.cumsum(steps[:n], dtype=np.int32) > 0
 
 
 def without_repeats(
