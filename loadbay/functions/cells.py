@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import re
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 A1 = re.compile(r"^\$?([A-Za-z]{1,3})\$?([0-9]+)$")
 DATE_PATTERN = "MM-dd-yyyy HH:mm:ss"
 # Day serials count from 1899-12-30 (the 1900 date system as spreadsheets store it).
 SERIAL_EPOCH = "1899-12-30 00:00:00"
-# Fixed-decimal formats are applied up to this many decimals.
-MAX_DECIMALS = 6
+# The last day of the year 9999.
+LAST_SERIAL = 2_958_465.99999
+NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,9})?", re.ASCII)
+FORMAT = re.compile(r"(?P<commas>#,##)?0(?P<decimals>\.0+)?(?P<end>%|E\+00)?")
+GENERAL_CHARACTERS = 11
+# Stored numbers are doubles.
+LARGEST_EXPONENT = 400
 
 
 def column_index(letters: str) -> int:
@@ -79,53 +87,69 @@ def is_date_format(fmt: Column) -> Column:
 
 
 def serial_text(serial: Column) -> Column:
-    """A day serial shown as ``MM-dd-yyyy HH:mm:ss``, rounded to the nearest second."""
-    seconds = F.round(serial * F.lit(86400.0)).cast("long")
+    """A day serial shown as ``MM-dd-yyyy HH:mm:ss``, rounded to the nearest second; null beyond the year 9999."""
+    seconds = F.round(F.when(serial.between(-LAST_SERIAL, LAST_SERIAL), serial) * F.lit(86400.0)).cast("long")
     ts = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
     return F.date_format(ts, DATE_PATTERN)
 
 
-def number_text(value: Column, number_format: Column | None = None) -> Column:
-    """A stored number as shown: common formats applied, else plain text.
+def _rounded(number: Decimal, decimals: int) -> Decimal:
+    with localcontext(prec=1000):
+        out = number.quantize(Decimal(1).scaleb(-decimals), ROUND_HALF_UP)
+    return out if out else abs(out)
 
-    ``0.00``-style formats fix the decimals, ``#,##0.00`` adds grouping, ``0%``
-    shows a percentage and ``0.00E+00`` scientific notation; anything else is
-    plain text with integers shown without a fraction.
-    """
-    d = value.try_cast("double")
-    plain_text = _plain_number(value, d)
-    if number_format is None:
-        return plain_text
-    fmt = F.coalesce(number_format, F.lit("General"))
-    decimals = F.length(F.regexp_extract(fmt, r"\.(0+)", 1))
-
-    def by_decimals(render) -> Column:
-        expr = None
-        for n in range(MAX_DECIMALS + 1):
-            expr = F.when(decimals == n, render(n)) if expr is None else expr.when(decimals == n, render(n))
-        return expr
 
-    return (
-        F.when(d.isNull(), value)
-        .when(decimals > MAX_DECIMALS, plain_text)
-        .when(fmt.rlike(r"^0(\.0+)?$"), by_decimals(lambda n: F.format_string(f"%.{n}f", d)))
-        .when(fmt.rlike(r"^#,##0(\.0+)?$"), by_decimals(lambda n: F.format_number(d, n)))
-        .when(fmt.rlike(r"^0(\.0+)?%$"), by_decimals(lambda n: F.format_string(f"%.{n}f%%", d * 100)))
-        .when(fmt.rlike(r"^0(\.0+)?E\+00$"), by_decimals(lambda n: F.format_string(f"%.{n}E", d)))
-        .otherwise(plain_text)
-    )
+def _scientific(number: Decimal, decimals: int, exact: bool = False) -> str:
+    """One digit before the point; without trailing zeros unless ``exact``."""
+    if not number:
+        return f"{_rounded(abs(number), decimals):f}E+00"
+    power = number.adjusted()
+    digits = _rounded(number.scaleb(-power), decimals)
+    if abs(digits) >= 10:
+        digits, power = _rounded(digits / 10, decimals), power + 1
+    shown = f"{digits:f}"
+    if not exact and "." in shown:
+        shown = shown.rstrip("0").rstrip(".")
+    return f"{shown}E{power:+03d}"
 
 
-def _plain_number(value: Column, d: Column) -> Column:
-    plain = F.regexp_replace(
-        F.regexp_replace(d.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ""
-    )
-    return (
-        F.when(d.isNull(), value)
-        .when((d == F.floor(d)) & (F.abs(d) < F.lit(1e15)), d.cast("long").cast("string"))
-        .when(value.rlike("[eE]"), plain)
-        .otherwise(value)
-    )
+def _general(number: Decimal) -> str:
+    """Plain digits within 11 characters, or up to six significant digits and an exponent."""
+    size = max(number.adjusted(), 0) + 1
+    shown = _rounded(number, max(0, GENERAL_CHARACTERS - 1 - size))
+    if shown.adjusted() >= GENERAL_CHARACTERS or (abs(number) < Decimal("0.0001") and shown != number):
+        return _scientific(number, 5)
+    text = f"{shown:f}"
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def shown_number(value: str | None, number_format: str | None) -> str | None:
+    """A stored number as its format shows it; null if it is none.
+
+    ``0.00``, ``#,##0.00``, ``0%`` and ``0.00E+00`` apply with any number of decimals;
+    other formats show the number as ``General`` does.  Halves round away from zero.
+    """
+    if value is None or not NUMBER.fullmatch(value):
+        return None
+    with localcontext(prec=1000):
+        number = Decimal(value)
+        if abs(number.adjusted()) > LARGEST_EXPONENT and number:
+            return None
+        found = FORMAT.fullmatch(number_format or "")
+        if not found:
+            return _general(number)
+        commas, decimals = found["commas"], len(found["decimals"] or ".") - 1
+        if found["end"] == "E+00":
+            return _scientific(number, decimals, exact=True)
+        if found["end"] == "%":
+            return f"{_rounded(number * 100, decimals):f}%"
+        return f"{_rounded(number, decimals):{',' if commas else ''}f}"
+
+
+@F.arrow_udf(StringType())
+def number_text(value: pa.Array, number_format: pa.Array) -> pa.Array:
+    """:func:`shown_number` of columns: exact decimals of any size are beyond Spark's decimal type."""
+    return pa.array([shown_number(v.as_py(), f.as_py()) for v, f in zip(value, number_format)], pa.string())
 
 
 def cell_text(kind: Column, value: Column, number_format: Column) -> Column:
@@ -133,14 +157,14 @@ def cell_text(kind: Column, value: Column, number_format: Column) -> Column:
 
     Strings as stored; blank and error cells ``''``; booleans ``TRUE``/``FALSE``;
     formulas their cached value; date-formatted numbers as ``MM-dd-yyyy HH:mm:ss``;
-    other numbers as plain text.
+    other numbers as their format shows them, and text that is no number as stored.
     """
     return (
         F.when(kind == "string", value)
         .when(kind.isin("blank", "error"), F.lit(""))
         .when(kind == "boolean", F.when(value.isin("1", "TRUE", "true"), F.lit("TRUE")).otherwise(F.lit("FALSE")))
         .when(kind == "formula", F.coalesce(value, F.lit("")))
-        .when((kind == "number") & is_date_format(number_format), serial_text(value.try_cast("double")))
-        .when(kind == "number", number_text(value, number_format))
+        .when((kind == "number") & is_date_format(number_format), F.coalesce(serial_text(value.try_cast("double")), F.lit("")))
+        .when(kind == "number", F.coalesce(number_text(value, number_format), value, F.lit("")))
         .otherwise(F.coalesce(value, F.lit("")))
     )

@@ -5,7 +5,7 @@ A load writes Parquet exactly once, into a directory that did not exist before
 committed does it point the catalog table at the new directory:
 
 * a table with the same schema is switched with ``ALTER TABLE .. SET LOCATION``;
-* a table whose schema changes is dropped and re-registered over the new files;
+* a table whose schema changes gets the new schema with the new location;
 * a new table is registered as an external Parquet table.
 
 A failed write therefore leaves the previous table readable and unchanged.  The
@@ -88,6 +88,20 @@ def same_dir(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def _switch(spark: SparkSession, ident: str, db: str, name: str, previous: str, location: str, written: DataFrame) -> None:
+    """Give an existing table a new schema and location; if that fails, it stays as it was."""
+    catalog = spark._jsparkSession.sharedState().externalCatalog()
+    old = spark.table(ident)._jdf.schema()
+    catalog.alterTableDataSchema(db, name, written._jdf.schema())
+    try:
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(location)}")
+    except Exception:
+        catalog.alterTableDataSchema(db, name, old)
+        raise
+    finally:
+        spark.sql(f"REFRESH TABLE {ident}")
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
@@ -113,8 +127,7 @@ def publish(
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(location)}")
         spark.sql(f"REFRESH TABLE {ident}")
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {ident}")
-        spark.catalog.createTable(table, path=location, source="parquet")
+        _switch(spark, ident, db, name, previous, location, written)
     if previous is not None and not same_dir(previous, location):
         for made in list(_CREATED_DIRS):
             if same_dir(made, previous):

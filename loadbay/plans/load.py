@@ -18,6 +18,7 @@ from loadbay.sources.database import CatalogDatabase, SourceDatabase, read_sourc
 from loadbay.sources.delimited import scan_delimited
 from loadbay.sources.fixed_width import cut_wide
 from loadbay.sources.landing import LandingZone
+from loadbay.session import one_load
 from loadbay.sources.workbook import read_regions
 from loadbay.spec import CsvSource, ExcelSource, FixedWidthSource, LoadDefinition, SqlServerSource
 
@@ -84,7 +85,8 @@ def run_load(
 ) -> Published:
     """Load ``def_id`` end to end and return what was published."""
     definition = ctx.zone.definition(def_id)
-    frame = source_frame(ctx, def_id, definition, files, inputs)
-    if definition.target.sql:
-        frame = with_user_sql(ctx.zone.spark, frame, definition.target.table, definition.target.sql)
-    return publish(ctx.zone.spark, frame, definition.target, ctx.lake_root)
+    with one_load():
+        frame = source_frame(ctx, def_id, definition, files, inputs)
+        if definition.target.sql:
+            frame = with_user_sql(ctx.zone.spark, frame, definition.target.table, definition.target.sql)
+        return publish(ctx.zone.spark, frame, definition.target, ctx.lake_root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.cells import is_a1, is_date_format, letters_col, row_col, serial_text
+from loadbay.functions.cells import is_a1, is_date_format, letters_col, number_text, row_col, serial_text
 from loadbay.sources.landing import LandingZone
 from loadbay.sources.workbook import read_regions
 from loadbay.spec import ExcelSource
@@ -47,6 +47,12 @@ def excel_date_cells(spark: SparkSession, root: str) -> DataFrame:
     return c.select("file_id", "sheet", "cell", serial.alias("serial"), serial_text(serial).alias("shown"))
 
 
+def excel_number_text(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric cells that are no dates, as their number format shows them and loads store them."""
+    c = _cells(LandingZone(spark, root)).where((F.col("kind") == "number") & ~is_date_format(F.col("number_format")))
+    return c.select("file_id", "sheet", "cell", "number_format", number_text(F.col("value"), F.col("number_format")).alias("shown"))
+
+
 def _excel_defs(zone: LandingZone, which: str) -> dict:
     out = {}
     for k, d in zone.valid_definitions.items():

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and shuffles from measured sizes: a per-file
@@ -69,16 +72,30 @@ def bounded_broadcast(df, rows: int, limit: int = BROADCAST_ROWS):
     return F.broadcast(df) if rows <= limit else df
 
 
-# Small per-file tables kept in memory while a job plans and runs; the oldest
-# are released first, after which a frame that used one recomputes it.
-KEEP_CACHED = 6
-_kept: list = []
+# Tables that the load now running has cached; none outside a load.
+_of_this_load: ContextVar[list | None] = ContextVar("tables cached by a load", default=None)
 
 
 def keep(df):
-    """Cache a small derived table, releasing the oldest kept beyond :data:`KEEP_CACHED`."""
+    """Cache a small derived table until the load that uses it ends.
+
+    Outside a load the table stays cached with the frame returned to the caller,
+    until its landing zone is opened again or the session clears its cache.
+    """
     df = df.cache()
-    _kept.append(df)
-    while len(_kept) > KEEP_CACHED:
-        _kept.pop(0).unpersist()
+    if (own := _of_this_load.get()) is not None:
+        own.append(df)
     return df
+
+
+@contextmanager
+def one_load():
+    """Release whatever :func:`keep` caches inside the block when the block ends."""
+    own: list = []
+    outer = _of_this_load.set(own)
+    try:
+        yield
+    finally:
+        _of_this_load.reset(outer)
+        for df in own:
+            df.unpersist()

@@ -19,6 +19,7 @@ anything else a table name.  Two kinds of source database are supported:
 from __future__ import annotations
 
 import contextlib
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,17 +170,28 @@ class CatalogDatabase(SourceDatabase):
                     self.spark.catalog.createTable(qualified, path=path, source="parquet")
             self.spark.read.parquet(path).createOrReplaceTempView(name)
 
+    def _without_database(self, text: str) -> str:
+        """``text`` with known tables named ``database.schema.table`` cut to ``schema.table``, outside quoted strings."""
+        names = "|".join(re.escape(t) for t in self.tables if "." in t)
+        if not names:
+            return text
+        found = re.compile(rf"('(?:[^']|'')*')|(?<![\w.])[\w\[\]`\"]+\.({names})(?![\w.])", re.IGNORECASE)
+        return found.sub(lambda m: m[1] or m[2], text)
+
     def read(self, text: str, fetch_size: int | None = None) -> DataFrame:
         kind = classify_input(text)
         with _lenient_sql(self.spark):
             if kind == "query":
-                return self.spark.sql(text)
+                return self.spark.sql(self._without_database(text))
             if kind == "table_expression":
-                return self.spark.sql(f"SELECT * FROM {text}")
-            return self.spark.table(text.strip())
+                return self.spark.sql(f"SELECT * FROM {self._without_database(text)}")
+            # Source names may start with the database, which the catalog does not know.
+            return self.spark.table(".".join(text.strip().split(".")[-2:]))
 
     def read_ranges(self, text, column, partitions, fetch_size=None, lower=None, upper=None) -> DataFrame:
         base = self.read(text, fetch_size)
+        if column.lower() not in map(str.lower, base.columns):
+            return base
         if lower is None or upper is None:
             b = base.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
             lower = b.lo if lower is None else lower

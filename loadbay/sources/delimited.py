@@ -116,7 +116,7 @@ def _parse_sql(text: str, delim: str, count: str, plan: dict[str, int]) -> str:
     for d, mx in plan.items():
         (w,) = _widths_for(mx)
         schema = ", ".join(f"c{i} STRING" for i in range(w))
-        opts = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in csv_options(d).items())
+        opts = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in (csv_options(d) | {"maxColumns": str(max(20480, w + 1))}).items())
         parsed = f"from_csv(concat(`{text}`, {sql_literal(_suffix(d))}), {sql_literal(schema)}, map({opts}))"
         # Bound through a lambda so the struct is parsed once, not once per field.
         fields = ", ".join(f"s.c{i}" for i in range(w))

@@ -35,6 +35,8 @@ class LandingZone:
         from loadbay.session import configure
 
         configure(self.spark)
+        # Files may have landed since an earlier load of this session listed or cached them.
+        self.spark.catalog.refreshByPath(self.root)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
