@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,17 +217,11 @@ def decoded(ids: Column, path: str) -> Column:
         tokens = vocabulary(path).tokens
         table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         flat = column.flatten()
-        if flat.null_count or (len(flat) and not 0 <= min(flat.to_numpy()) <= max(flat.to_numpy()) < len(table)):
-            return pa.array([
-                None if row is None else b"".join(tokens.get(i, b"") for i in row).decode("utf-8", "replace") for row in column.to_pylist()
-            ], pa.string())
-        values, out, start = flat.to_numpy().tolist(), [], 0
-        for length in column.value_lengths().to_pylist():
-            if length is None:
-                out.append(None)
-                continue
-            out.append(b"".join(map(table.__getitem__, values[start:start + length])).decode("utf-8", "replace"))
-            start += length
+        known = not flat.null_count and (not len(flat) or 0 <= pc.min(flat).as_py() <= pc.max(flat).as_py() < len(table))
+        token = table.__getitem__ if known else lambda i: tokens.get(i, b"")
+        out = []
+        for row in column:
+            out.append(b"".join(map(token, row.values.to_pylist())).decode("utf-8", "replace") if row.is_valid else None)
         return pa.array(out, pa.string())
 
     return decode(ids)
