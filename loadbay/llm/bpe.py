@@ -27,7 +27,7 @@ SPACES = r"\t-\r \x85\xa0  -     　"
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 SHORT_BYTES = 32
 # Pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 NO_MERGE = np.iinfo(np.int32).max
 
 

@@ -33,7 +33,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+|\n"
 BETWEEN = b"\xff" * 4
 # Text of these characters only is split here, other text by the tokenizers library.
 PLAIN = regex.compile("[\n\x21-\x7e\xa1-\xac\xae-įı-ɏ]*")
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 class Tokenizer(dict):
