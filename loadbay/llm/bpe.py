@@ -221,7 +221,11 @@ def decoded(ids: Column, path: str) -> Column:
         token = table.__getitem__ if known else lambda i: tokens.get(i, b"")
         out = []
         for row in column:
-            out.append(b"".join(map(token, row.values.to_pylist())).decode("utf-8", "replace") if row.is_valid else None)
+            if not row.is_valid:
+                out.append(None)
+                continue
+            numbers = row.values.to_numpy().tolist() if known else row.values.to_pylist()
+            out.append(b"".join(map(token, numbers)).decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
     return decode(ids)
