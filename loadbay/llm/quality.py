@@ -8,6 +8,7 @@ them, and the kept rules compile to one Spark column expression.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from operator import eq
 
@@ -38,13 +39,11 @@ def measured(text: bytes) -> list[float]:
     words, lines = text.split(), text.split(b"\n")
     size, count = max(len(text), 1), max(len(words), 1)
     kinds = np.bincount(np.frombuffer(text, dtype=np.uint8), minlength=256) @ KINDS / size
-    distinct = set(words)
-    # The commonest word of an evenly spread hundred is enough to see one that dominates.
-    sample = words[::max(1, len(words) // 100)]
+    times = Counter(words)
     return [
         np.log1p(len(text)), np.log1p(len(words)), (size - kinds[5] * size) / count, *kinds.tolist(),
-        len(distinct) / count, sum(map(eq, words, words[1:])) / count,
-        max(map(sample.count, set(sample)), default=0) / max(len(sample), 1),
+        len(times) / count, sum(map(eq, words, words[1:])) / count,
+        max(times.values(), default=0) / count,
         len(set(lines)) / len(lines), size / len(lines), len(SYMBOLS.findall(text)) / count,
         sum(len(w) < 4 for w in words) / count,
     ]

@@ -9,7 +9,6 @@ fingerprints within the radius agree on at least one mask: no pair is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,8 @@ from loadbay.llm.components import components
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
-HASHED = 1 << 18
+# Shingles of a long text that are hashed at once.
+HASHED = 1 << 16
 
 
 def simhash(text: bytes, shingle: int) -> int:
@@ -31,15 +31,16 @@ def simhash(text: bytes, shingle: int) -> int:
     if not found:
         return 0
     joined = b" ".join(found)
-    ends = [e - 1 for e in accumulate(len(w) + 1 for w in found)]
-    starts = [0, *(e + 1 for e in ends[:-1])]
+    ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1) - 1
     last = ends[min(shingle, len(found)) - 1:]
-    digests = b"".join([xxhash.xxh64_digest(joined[a:b], 42) for a, b in zip(starts, last)])
-    hashes = np.frombuffer(digests, dtype=np.uint8).reshape(-1, 8)
+    starts = np.concatenate([[0], ends[:-1] + 1])[:len(last)]
+    del found
     counts = np.zeros(64, dtype=np.int64)
-    for i in range(0, len(hashes), HASHED):
-        counts += np.unpackbits(hashes[i:i + HASHED], axis=1).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big", signed=True)
+    for i in range(0, len(last), HASHED):
+        spans = zip(starts[i:i + HASHED].tolist(), last[i:i + HASHED].tolist())
+        digests = b"".join([xxhash.xxh64_digest(joined[a:b], 42) for a, b in spans])
+        counts += np.unpackbits(np.frombuffer(digests, dtype=np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int32)
+    return int.from_bytes(np.packbits(2 * counts > len(last)).tobytes(), "big", signed=True)
 
 
 def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
