@@ -17,10 +17,10 @@ definition, by these rules:
 
 How it runs on Spark
 --------------------
-Nothing here sorts or windows a whole file: a single delivery may hold a large
-share of all lines.  Per-file facts (the preamble threshold, the byte order of
-UTF-16 files, the header line) are *aggregations* grouped by ``file_id``, which
-Spark combines map-side, so a hot file never lands in one task.  The per-file
+No task gets a whole file: a single delivery may hold a large share of all lines.
+Per-file facts (the byte order of UTF-16 files, the header line) are *aggregations*
+grouped by ``file_id``, which Spark combines map-side, and the preamble threshold
+is a rank that Spark cuts off before the shuffle.  The per-file
 table is small (one row per file) and is joined back to the lines; adaptive
 execution broadcasts it when its measured size allows and otherwise falls back
 to a shuffle join with skew splitting.
@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import NameCollisionError, normalize_name_col, normalized_names
@@ -76,13 +76,9 @@ def _suffix(delimiter: str) -> str:
     return " " + delimiter + MARK
 
 
-def delimiter_count(text: Column, delim: Column, delimiters: list[str]) -> Column:
+def delimiter_count(text: Column, delim: Column) -> Column:
     """Occurrences of the row's delimiter in ``text`` (an upper bound on fields - 1)."""
-    expr = None
-    for d in delimiters:
-        n = (F.length(text) - F.length(F.replace(text, F.lit(d), F.lit("")))) / F.lit(len(d))
-        expr = F.when(delim == d, n.cast("int")) if expr is None else expr.when(delim == d, n.cast("int"))
-    return expr if expr is not None else F.lit(0)
+    return ((F.length(text) - F.length(F.replace(text, delim, F.lit("")))) / F.length(delim)).cast("int")
 
 
 def _widths_for(max_count: int) -> list[int]:
@@ -299,7 +295,6 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
         by_def("skip", "int").alias("skip"),
         by_def("ascii_delim", "boolean").alias("ascii_delim"),
     )
-    delimiters = sorted({d.source.delimiter for d in csv_defs.values()})
     charsets = {d.source.charset for d in csv_defs.values()}
     keys = zone.file_lines.select("file_id", "line_no")
 
@@ -329,14 +324,14 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             effective.add(cs)
 
     def decoded(lines: DataFrame) -> DataFrame:
-        return _decode(lines, sorted(effective), delimiters)
+        return _decode(lines, sorted(effective))
 
     # Spread before the per-file join: filters on decoded text are pushed down
     # into that join, so it must already run in many tasks.
     raw_lines = spread(zone.file_lines, "file_id", "line_no")
 
     with replacing_decoder(spark):
-        lines = _head_facts(raw_lines.join(per_file(info), "file_id"), sorted(effective), delimiters)
+        lines = _head_facts(raw_lines.join(per_file(info), "file_id"), sorted(effective))
         # Fixed-width aggregates only, so Spark keeps a hash aggregate with map-side combine.
         heads = (
             lines.where(F.col("kept") & ~F.col("blank"))
@@ -356,7 +351,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             for r in cached.groupBy("delim").agg(F.max("max_delims").alias("m")).collect()
             if r.m is not None
         }
-        base = cached.withColumn("header_delims", delimiter_count(F.col("header_text"), F.col("delim"), delimiters))
+        base = cached.withColumn("header_delims", delimiter_count(F.col("header_text"), F.col("delim")))
         base = with_fields(base, "header_text", "delim", "header_delims", plan, "header_fields")
         names = header_names(F.col("header_fields"), F.col("has_header"))
         file_info = (
@@ -413,25 +408,16 @@ def first_line_lead(zone: LandingZone, files: DataFrame, n_files: int | None = N
 
 
 def _skip_thresholds(keys: DataFrame, info: DataFrame, max_skip: int, n_files: int) -> DataFrame:
-    """Per file with a preamble, the ``line_no`` of its N-th line (null if fewer).
+    """Per file with a preamble of N lines, the ``line_no`` of its N-th line; files with fewer have no row.
 
-    The N lowest line numbers are found by N rounds of ``min`` aggregation, each
-    combined map-side, instead of numbering every line of a file in one task.
+    Spark drops ranks above the longest preamble before the shuffle, so a task gets
+    few lines even of a very long file.
     """
-    sk = info.where(F.col("skip") > 0).select("file_id", "skip")
-    sk_lines = keys.join(bounded_broadcast(sk.select("file_id"), n_files), "file_id")
-    thr = sk.join(sk_lines.groupBy("file_id").agg(F.min("line_no").alias("t")), "file_id", "left")
-    for k in range(2, max_skip + 1):
-        nxt = (
-            sk_lines.join(bounded_broadcast(thr.where(F.col("skip") >= k).select("file_id", "t"), n_files), "file_id")
-            .where(F.col("line_no") > F.col("t"))
-            .groupBy("file_id")
-            .agg(F.min("line_no").alias("t2"))
-        )
-        thr = thr.join(nxt, "file_id", "left").select(
-            "file_id", "skip", F.when(F.col("skip") >= k, F.col("t2")).otherwise(F.col("t")).alias("t")
-        )
-    return thr.select("file_id", F.col("t").alias("skip_through"))
+    preambles = info.where(F.col("skip") > 0).select("file_id", "skip")
+    lines = keys.where(F.col("line_no").isNotNull()).join(bounded_broadcast(preambles, n_files), "file_id")
+    rank = F.dense_rank().over(Window.partitionBy("file_id").orderBy("line_no"))
+    first = lines.withColumn("rank", rank).where(F.col("rank") <= max_skip)
+    return first.where(F.col("rank") == F.col("skip")).groupBy("file_id").agg(F.min("line_no").alias("skip_through"))
 
 
 def _text_and_kept(charsets: list[str]) -> tuple[Column, Column]:
@@ -461,7 +447,7 @@ def _text_and_kept(charsets: list[str]) -> tuple[Column, Column]:
     return text, kept
 
 
-def _head_facts(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> DataFrame:
+def _head_facts(lines: DataFrame, charsets: list[str]) -> DataFrame:
     """``file_id, line_no, kept, blank, n_delims`` for the header pass.
 
     For UTF-8 and ISO-8859-1 files with an ASCII delimiter, a line is blank exactly
@@ -471,23 +457,22 @@ def _head_facts(lines: DataFrame, charsets: list[str], delimiters: list[str]) ->
     just for the remaining lines.
     """
     text, kept = _text_and_kept(charsets)
-    raw_text = F.col("raw").cast("string")
-    body = F.when(F.col("charset") == "UTF-8", F.regexp_replace(raw_text, "\\A\ufeff", "")).otherwise(raw_text)
     fast = F.col("ascii_delim") & F.col("charset").isin("UTF-8", "ISO-8859-1")
-    raw_count = None
-    for d in delimiters:
-        n = ((F.octet_length("raw") - F.octet_length(F.replace(raw_text, F.lit(d), F.lit("")))) / F.lit(len(d.encode()))).cast("int")
-        raw_count = F.when(F.col("delim") == d, n) if raw_count is None else raw_count.when(F.col("delim") == d, n)
+    # The long decoding expression is a column of its own, so it occurs once in the generated code.
+    lines = lines.select("file_id", "line_no", "raw", "delim", "charset", kept.alias("kept"), fast.alias("fast"), F.when(~fast, text).alias("text"))
+    raw_text, delim = F.col("raw").cast("string"), F.col("delim")
+    body = F.when(F.col("charset") == "UTF-8", F.regexp_replace(raw_text, "\\A\ufeff", "")).otherwise(raw_text)
+    raw_count = (F.octet_length("raw") - F.octet_length(F.replace(raw_text, delim, F.lit("")))) / F.octet_length(delim)
     return lines.select(
         "file_id",
         "line_no",
-        kept.alias("kept"),
-        F.when(fast, strip_low(body) == "").otherwise(is_blank(text)).alias("blank"),
-        F.when(fast, raw_count).otherwise(delimiter_count(text, F.col("delim"), delimiters)).alias("n_delims"),
+        "kept",
+        F.when(F.col("fast"), strip_low(body) == "").otherwise(is_blank(F.col("text"))).alias("blank"),
+        F.when(F.col("fast"), raw_count.cast("int")).otherwise(delimiter_count(F.col("text"), delim)).alias("n_delims"),
     )
 
 
-def _decode(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> DataFrame:
+def _decode(lines: DataFrame, charsets: list[str]) -> DataFrame:
     """Add ``text``, ``kept``, ``blank`` and ``n_delims`` to joined line rows."""
     text, kept = _text_and_kept(charsets)
     others = [c for c in lines.columns if c != "raw"]
@@ -495,7 +480,7 @@ def _decode(lines: DataFrame, charsets: list[str], delimiters: list[str]) -> Dat
     return out.select(
         "*",
         is_blank(F.col("text")).alias("blank"),
-        delimiter_count(F.col("text"), F.col("delim"), delimiters).alias("n_delims"),
+        delimiter_count(F.col("text"), F.col("delim")).alias("n_delims"),
     )
 
 

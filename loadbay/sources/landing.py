@@ -7,6 +7,7 @@ so Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +31,8 @@ TABLES = (
 class LandingZone:
     spark: SparkSession
     root: str
+    # Lines and cells of these files alone; None for all.
+    file_ids: tuple[int, ...] | None = None
 
     def __post_init__(self):
         from loadbay.session import configure
@@ -41,6 +44,16 @@ class LandingZone:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
+    def only(self, file_ids: list[int]) -> LandingZone:
+        """This zone with the lines and cells of ``file_ids`` alone, so that scans skip other files' row groups."""
+        zone = copy(self)
+        zone.file_ids = tuple(file_ids)
+        return zone
+
+    def contents(self, name: str) -> DataFrame:
+        table = self.table(name)
+        return table if self.file_ids is None else table.where(F.col("file_id").isin(*self.file_ids))
+
     @property
     def definitions(self) -> DataFrame:
         return self.table("load_definitions")
@@ -51,11 +64,11 @@ class LandingZone:
 
     @property
     def file_lines(self) -> DataFrame:
-        return self.table("file_lines")
+        return self.contents("file_lines")
 
     @property
     def sheet_cells(self) -> DataFrame:
-        return self.table("sheet_cells")
+        return self.contents("sheet_cells")
 
     @property
     def sheet_tables(self) -> DataFrame:

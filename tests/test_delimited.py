@@ -111,7 +111,7 @@ def test_odd_lines_against_python_tokenizer(spark):
     plan = {}
     for t, d in ODD_LINES:
         plan[d] = max(plan.get(d, 0), t.count(d))
-    df = df.withColumn("n", delimiter_count(F.col("text"), F.col("delim"), sorted(plan)))
+    df = df.withColumn("n", delimiter_count(F.col("text"), F.col("delim")))
     got = {(r.text, r.delim): list(r.values) for r in with_fields(df, "text", "delim", "n", plan, "values").collect()}
     for t, d in ODD_LINES:
         assert got[(t, d)] == tokenize(t, d), (t, d)
@@ -127,7 +127,7 @@ def test_documented_examples(spark):
         '"5,5","q\\"r","s""t"': ["5,5", 'q"r', '"s""t"'],
     }
     df = spark.createDataFrame([(k, ",") for k in cases], "text string, delim string")
-    df = df.withColumn("n", delimiter_count(F.col("text"), F.col("delim"), [","]))
+    df = df.withColumn("n", delimiter_count(F.col("text"), F.col("delim")))
     got = {r.text: list(r.values) for r in with_fields(df, "text", "delim", "n", {",": 4}, "values").collect()}
     assert got == cases
 
