@@ -70,7 +70,8 @@ def spanning(prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.n
         reached, prints = [prints[0]], prints[1:]
         while reached and len(prints):
             one = reached.pop()
-            near = np.bitwise_count(prints ^ one) <= radius
+            # Of a signed value, bitwise_count counts the bits of its absolute value.
+            near = np.bitwise_count((prints ^ one).view(np.uint64)) <= radius
             if near.any():
                 found, prints = prints[near], prints[~near]
                 yield np.full(len(found), one), found

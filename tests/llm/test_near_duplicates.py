@@ -1,8 +1,6 @@
 import itertools
 import random
 
-import numpy as np
-
 from loadbay.llm.components import components
 from loadbay.llm.simhash import covering_masks, grouped, one_of_each_group, simhash
 
@@ -16,19 +14,23 @@ def test_masks_cover_every_pair_within_the_radius():
 
 def test_groups_equal_those_of_all_pairs(spark):
     random.seed(3)
-    prints = [random.getrandbits(64) - 2**63 for _ in range(60)]
+    prints = [random.getrandbits(64) for _ in range(60)]
     for _ in range(200):
         value = random.choice(prints)
-        for bit in random.sample(range(63), random.randint(0, 5)):
+        for bit in random.sample(range(64), random.randint(0, 5)):
             value ^= 1 << bit
         prints.append(value)
+    # The sign bit alone, with one and two others, and among four, which are too many.
+    for bits in ([63], [63, 0], [63, 0, 1], [63, 62, 61, 60]):
+        value = random.getrandbits(64)
+        prints += [value, value ^ sum(1 << bit for bit in bits)]
     group = list(range(len(prints)))
-    values = np.array(prints)
-    for i in range(len(values)):
-        for j in np.flatnonzero(np.bitwise_count(values ^ values[i]) <= 3):
+    for i, j in itertools.combinations(range(len(prints)), 2):
+        if (prints[i] ^ prints[j]).bit_count() <= 3:
             a, b = group[i], group[j]
             group = [min(a, b) if g in (a, b) else g for g in group]
-    rows = grouped(spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long"), "doc_id").collect()
+    signed = [p - (p >> 63 << 64) for p in prints]
+    rows = grouped(spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long"), "doc_id").collect()
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
 
 
