@@ -12,6 +12,7 @@ object stores; HDFS needs its native library on the executors.
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import re
 import uuid
@@ -74,16 +75,26 @@ def record(url: str | None, record_id: str, payload: bytes, digest: str, refers_
 
 
 def parsed(data: bytes) -> dict:
-    """The fields of a record, checked against its own lengths."""
+    """The fields of a record; one whose lengths or payload digest don't hold is an error.
+
+    A revisit has no payload, so its payload's length and digest are those it states.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     body = rest[:int(fields["Content-Length"])]
     http, _, payload = body.partition(b"\r\n\r\n")
+    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
+    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+    whole = rest[len(body):] == b"\r\n\r\n" and len(body) == int(fields["Content-Length"])
+    if fields["WARC-Type"] == "response":
+        whole = whole and (len(payload), hashlib.sha1(payload).hexdigest()) == (size, digest)
+    if not whole:
+        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     return {
         "record_id": fields["WARC-Record-ID"].strip("<>"),
         "record_type": fields["WARC-Type"],
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "refers_to": fields["WARC-Refers-To"].strip("<>") if "WARC-Refers-To" in fields else None,
         "payload": payload if fields["WARC-Type"] == "response" else None,
     }

@@ -1,11 +1,12 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loadbay.llm.chunks import containment, fingerprint
 from loadbay.llm.vectors import nearest
-from loadbay.llm.warc import url_key, with_revisits, write_archive
+from loadbay.llm.warc import parsed, record, url_key, with_revisits, write_archive
 
 
 def test_archive_round_trip(spark, scratch):
@@ -27,6 +28,17 @@ def test_archive_round_trip(spark, scratch):
     assert archive.find("http://nowhere.example/", archive.directory()).count() == 0
 
 
+def test_damaged_records_are_errors():
+    # A made-up page, then damaged on purpose.
+    page = b"<p>made-up page</p>"
+    good = record("http://a.example/", "urn:capture:1", page, hashlib.sha1(page).hexdigest(), None)
+    assert parsed(good)["payload"] == page
+    shorter = record("http://a.example/", "urn:capture:1", page[:-1], hashlib.sha1(page).hexdigest(), None)
+    for bad in (good.replace(b"made-up", b"made-uq"), good[:-9], good.replace(b"</p>", b""), shorter):
+        with pytest.raises(ValueError, match="urn:capture:1"):
+            parsed(bad)
+
+
 def test_url_key():
     assert url_key("HTTPS://www.Shop.example.COM:8080/A?b=1#c") == "com,example,shop:8080)/a?b=1"
 
