@@ -17,7 +17,7 @@ import json
 import re
 import uuid
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, urlsplit
@@ -38,6 +38,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LINES = "url_key string, line string"
 BLOCKS = "first_key string, last_key string, lines binary"
+PLACES = "block long, url_key string"
 RECORD = "record_id string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"
 
 
@@ -102,7 +103,7 @@ def parsed(data: bytes) -> dict:
 
 @dataclass(frozen=True)
 class Archive:
-    """WARC files in ``folder`` with their index blocks, one row each, sorted by key."""
+    """WARC files in ``folder`` with their index blocks, one numbered row each, sorted by key."""
 
     folder: str
     blocks: DataFrame
@@ -133,17 +134,49 @@ class Archive:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in batch["lines"]:
-                    lines = unzipped(block.as_py())
-                    a, b = bisect_left(lines, f"{key} "), bisect_left(lines, f"{key}!")
-                    yield from read_lines(folder, lines[a:b])
+                    yield from read_lines(folder, lines_of(block.as_py(), [key]))
 
         return near.select("lines").mapInArrow(read, RECORD)
 
+    def find_all(self, urls: DataFrame) -> DataFrame:
+        """The captures of all URLs in the column ``url``, each capture once.
+
+        The directory names the blocks that may hold a key, and each block is searched for its keys.
+        """
+        folder, partitions = self.folder, int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        directory = self.blocks.select("first_key", "last_key", "block").orderBy("first_key", "last_key").collect()
+        firsts, lasts, numbers = ([r[k] for r in directory] for k in range(3))
+
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"url_key": pa.array([url_key(u.as_py()) for u in batch["url"]], pa.string())})
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(n, k) for k in batch["url_key"].to_pylist() for n in numbers[bisect_left(lasts, k):bisect_right(firsts, k)]]
+                yield pa.record_batch({"block": pa.array([n for n, _ in found], pa.int64()), "url_key": pa.array([k for _, k in found], pa.string())})
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, wanted in zip(batch["lines"], batch["keys"]):
+                    yield from read_lines(folder, lines_of(block.as_py(), wanted.as_py()))
+
+        placed = urls.select("url").mapInArrow(keys, "url_key string").distinct().mapInArrow(places, PLACES)
+        wanted = placed.groupBy("block").agg(F.collect_list("url_key").alias("keys"))
+        # Index blocks are small beside the records they name, so they are spread by number, not by size.
+        return self.blocks.join(wanted, "block").select("lines", "keys").repartition(partitions).mapInArrow(read, RECORD)
+
 
 def unzipped(block: bytes) -> list[str]:
     return zlib.decompress(block).decode().split("\n")
 
 
+def lines_of(block: bytes, keys: Iterable[str]) -> list[str]:
+    """The lines of a compressed index block that have one of the keys."""
+    lines = unzipped(block)
+    return [line for key in keys for line in lines[bisect_left(lines, f"{key} "):bisect_left(lines, f"{key}!")]]
+
+
 def read_lines(folder: str, lines: Iterable[str]) -> Iterator[pa.RecordBatch]:
     """The records that index lines name, file by file in order of their place."""
     store, root = located(folder)
@@ -200,7 +233,7 @@ def write_archive(pages: DataFrame, folder: str) -> Archive:
 
     # The place breaks ties, so that one URL captured very often still spreads over blocks.
     ordered = lines.repartitionByRange("url_key", "line").sortWithinPartitions("url_key", "line")
-    return Archive(folder, shared_table(ordered.mapInArrow(block, BLOCKS)))
+    return Archive(folder, shared_table(ordered.mapInArrow(block, BLOCKS).withColumn("block", F.monotonically_increasing_id())))
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
@@ -222,11 +255,11 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive every page, then read each record back through the index."""
+    """Archive every page, then look up all pages' URLs in the index and read their records back."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     archive = write_archive(with_revisits(pages), f"{checkpoint_dir(spark)}/captures-{uuid.uuid4().hex}")
     page_id, refers_to = (F.regexp_extract(c, r"urn:capture:(-?\d+)", 1).try_cast("long") for c in ("record_id", "refers_to"))
-    return archive.records().select(
+    return archive.find_all(pages).select(
         page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
     )

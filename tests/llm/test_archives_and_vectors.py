@@ -28,6 +28,17 @@ def test_archive_round_trip(spark, scratch):
     assert archive.find("http://nowhere.example/", archive.directory()).count() == 0
 
 
+def test_many_urls_are_found_through_the_index(spark, scratch):
+    # Made-up captures: one URL fills several index blocks, others have one capture each.
+    url = F.when(F.col("id") % 2 == 0, "http://m.example/").otherwise(F.concat(F.lit("http://"), F.col("id") % 26, F.lit(".example/"), "id"))
+    pages = spark.range(9000).select(F.col("id").alias("page_id"), url.alias("url"), F.col("id").cast("string").cast("binary").alias("payload"))
+    archive = write_archive(with_revisits(pages), f"{scratch}/many")
+    assert archive.blocks.where("first_key = 'example,m)/' or last_key = 'example,m)/'").count() > 1
+    wanted = pages.where("page_id % 2 = 0 or page_id < 3000").select("url").union(spark.createDataFrame([("http://nowhere.example/",)], "url string"))
+    found = [int(r.payload) for r in archive.find_all(wanted).select("payload").collect()]
+    assert sorted(found) == [k for k in range(9000) if k % 2 == 0 or k < 3000]
+
+
 def test_damaged_records_are_errors():
     # A made-up page, then damaged on purpose.
     page = b"<p>made-up page</p>"
