@@ -1,13 +1,15 @@
 """Scoring text with a smoothed word model of the whole corpus.
 
-The model is an automaton: every known word is a state, with an arc for each word that
-has followed it, and a failure arc to the root, which has an arc for every known word
-and one for all unknown ones.  With c(u) visits to state u, the arc for w weighs
-(c(u, w) + PRIOR p(w)) / (c(u) + PRIOR) and the failure arc PRIOR / (c(u) + PRIOR), so the
-weights of a state add up to one.  A text is scored in one pass from left to right.
-
-Counts cover all training text.  Blocks of documents send their counts to the owners of
-the words and word pairs, and get back the totals of just those that occur in them.
+The model is an automaton: every known word and every known pair of words is a state, with
+an arc for each word that has followed it.  A failure arc leads from a pair to its last word,
+and from a word to the root, which has an arc for every known word and one for all unknown
+ones.  With c(u) visits to state u and the weights p of the state that its failure arc leads
+to, the arc for w weighs (c(u, w) + PRIOR p(w)) / (c(u) + PRIOR) and the failure arc
+PRIOR / (c(u) + PRIOR), so the weights of a state add up to one.  A text is scored in one pass
+from left to right.
+
+Counts cover all training text.  Blocks of documents send their counts to the owners of the
+words and of runs of two and three, and get back the totals of just those that occur in them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from loadbay.llm.blocks import added_schema, answer, ask, by_block, documents_of
 from loadbay.llm.text import MIX, TO_LOWER, mixed, utf8, word_hashes, words
 
 END = np.uint64(0x5851F42D4C957F2D)
-# How many visits the root's distribution counts for in each state.
+# How many visits the distribution behind a failure arc counts for in each state.
 PRIOR = 10.0
 # What each known word gives up for unknown ones.
 DISCOUNT = 0.5
@@ -41,9 +43,9 @@ def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def arcs(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token with its state: the token before it, or the end before a text."""
-    states = np.concatenate([[END], tokens[:-1]])
-    return mixed(states * MIX + tokens)
+    """Hashes of each token with the one before it, or the end before a text, then of each with the two before it."""
+    pairs = mixed(np.concatenate([[END], tokens[:-1]]) * MIX + tokens)
+    return np.concatenate([pairs, mixed(np.roll(pairs, 1) * MIX + tokens)])
 
 
 def by_owner(hashes: np.ndarray, weights: np.ndarray, bits: int, rest: int):
@@ -59,7 +61,7 @@ def count_question(column: pa.Array, training: np.ndarray, bits: int):
     weights = np.repeat(training, np.diff(rows))
     known, counts, _, bounds = by_owner(tokens, weights, bits, 64)
     # 32 bits beside the owner's tell arcs apart; a rare chance agreement adds a count.
-    pairs, pair_counts, _, pair_bounds = by_owner(arcs(tokens), weights, bits, 32)
+    pairs, pair_counts, _, pair_bounds = by_owner(arcs(tokens), np.tile(weights, 2), bits, 32)
     for owner in range(1 << bits):
         a, b, c, d = bounds[owner], bounds[owner + 1], pair_bounds[owner], pair_bounds[owner + 1]
         yield owner, (known[a:b], counts[a:b], pairs[c:d].astype(np.uint32), pair_counts[c:d].astype(np.uint32))
@@ -87,21 +89,26 @@ def scores(column: pa.Array, answers: dict, bits: int) -> dict[str, pa.Array]:
     tokens, rows = token_hashes(column)
     none = np.zeros(len(tokens))
     *_, places, _ = by_owner(tokens, none, bits, 64)
-    *_, pair_places, _ = by_owner(arcs(tokens), none, bits, 32)
+    *_, pair_places, _ = by_owner(arcs(tokens), np.tile(none, 2), bits, 32)
     owners = [answers[o] for o in range(1 << bits)]
     count = np.concatenate([o[0] for o in owners])[places].astype(np.float64)
-    follow = np.concatenate([o[1] for o in owners])[pair_places].astype(np.float64)
+    follow, follow_pair = np.split(np.concatenate([o[1] for o in owners])[pair_places].astype(np.float64), 2)
     size, distinct = sum(o[2] for o in owners), sum(o[3] for o in owners)
     base = np.log10((count + 1) / (size + distinct + 1))
     ends = float(count[rows[1] - 1])
     visits = np.concatenate([[ends], count[:-1]])
+    first = rows[:-1]
     if size:
         root = np.where(count > 0, count - DISCOUNT, DISCOUNT * distinct) / size
         follow = np.minimum(follow, np.minimum(visits, count))
-        score = np.log10((follow + PRIOR * root) / (visits + PRIOR))
+        after_word = (follow + PRIOR * root) / (visits + PRIOR)
+        # A text's first token has no pair before it.
+        pair_visits = np.concatenate([[0.0], follow[:-1]])
+        pair_visits[first] = 0
+        follow_pair = np.minimum(follow_pair, np.minimum(pair_visits, follow))
+        score = np.log10((follow_pair + PRIOR * after_word) / (pair_visits + PRIOR))
     else:
         score = base
-    first = rows[:-1]
     return {
         "n_tokens": pa.array(np.diff(rows), pa.int64()),
         "n_known": pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),

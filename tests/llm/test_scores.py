@@ -15,13 +15,17 @@ def test_scores_equal_counted_probabilities(documents_of, odd_rows):
     training = [split(t) for i, t in odd_rows if i is not None and i < 7]
     words = Counter(w for text in training for w in text)
     pairs = Counter(p for text in training for p in zip([None, *text], text))
+    triples = Counter(p for text in training for p in zip([None, *text], text, text[1:]))
     n, v = sum(words.values()), len(words)
 
     def model(text):
         total = 0.0
-        for state, word in zip([None, *text], text):
-            root = (words[word] - DISCOUNT if words[word] else DISCOUNT * v) / n
-            total += math.log10((pairs[state, word] + PRIOR * root) / (words[state] + PRIOR))
+        for k, (before, state, word) in enumerate(zip([None, None, *text], [None, *text], text)):
+            weight = (words[word] - DISCOUNT if words[word] else DISCOUNT * v) / n
+            weight = (pairs[state, word] + PRIOR * weight) / (words[state] + PRIOR)
+            if k:
+                weight = (triples[before, state, word] + PRIOR * weight) / (pairs[before, state] + PRIOR)
+            total += math.log10(weight)
         return total
 
     assert len(rows) == len(odd_rows)
