@@ -6,6 +6,8 @@ U+000D).  A null text counts as an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -97,3 +99,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest:
     for i in np.flatnonzero(lengths > longest):
         out[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
     return out
+
+
+def parts(column: pa.Array, most: int = 1 << 22) -> Iterator[pa.Array]:
+    """The column in slices of about ``most`` bytes of text, or of one longer text."""
+    lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    first = 0
+    while first < len(column):
+        before = ends[first] - lengths[first]
+        after = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield column.slice(first, after - first)
+        first = after
