@@ -51,10 +51,10 @@ def binary_column(data: np.ndarray, offsets: np.ndarray, kind=None) -> pa.Array:
     return made.cast(kind)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the word boundaries of the rows."""
+def words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the word boundaries of the rows.  ``is_gap`` marks the bytes between words."""
     n = int(offsets[-1])
-    inside = ~IS_SPACE[data[:n]]
+    inside = ~is_gap[data[:n]]
     first = np.zeros(n + 1, dtype=bool)
     first[offsets] = True
     before = np.zeros(n, dtype=bool)
