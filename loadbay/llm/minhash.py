@@ -175,7 +175,7 @@ def rest_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     (side 0) meet all members (side 1).  Both sides are cut into blocks of about TOGETHER rows.
     """
     known = sets.join(groups, "node", "left").select("node", "sketch", F.coalesce("root", "node").alias("group"))
-    members = buckets(known)
+    members = buckets(known).select("key", "band", "node", "group")
     sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"))
     several = sizes.groupBy("key").agg(F.count("*").alias("n"), F.max_by("group", F.struct("size", "group")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all"))
     several = several.where("n > 1").select(
@@ -185,8 +185,9 @@ def rest_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     own = F.xxhash64("node", "key")
     ones = placed.where("group <> main").select("*", F.lit(0).alias("side"), F.pmod(own, "outer").cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.col("inner") - 1)).alias("j"))
     others = placed.select("*", F.lit(1).alias("side"), F.explode(F.sequence(F.lit(0), F.col("outer") - 1)).alias("i"), F.pmod(own, "inner").cast("int").alias("j"))
-    columns = ["key", "band", "i", "j", "side", "node", "group", "sketch"]
-    blocks = ones.select(columns).union(others.select(columns))
+    columns = ["key", "band", "i", "j", "side", "node", "group"]
+    # Few buckets are left, so only their members' sketches are dealt out.
+    blocks = ones.select(columns).union(others.select(columns)).join(sets.select("node", "sketch"), "node")
     return blocks.groupBy("key", "band", "i", "j").applyInArrow(compare_block, "a long, b long").distinct()
 
 
