@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.blocks import shared_table
+from loadbay.llm.blocks import ANSWERS, answers_table, by_block, packed, shared_table, stored_blocks
 from loadbay.llm.components import components
 from loadbay.llm.text import MIX, TO_LOWER, mixed, parts, utf8, word_hashes, words
 
@@ -99,18 +99,13 @@ def sketched(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     return made(text)
 
 
-def shingles(text: Column, shingle: int) -> Column:
-    """A text's sorted distinct shingle hashes as bytes."""
-
-    @F.arrow_udf("binary")
-    def made(column: pa.Array) -> pa.Array:
-        out = []
-        for part in parts(column):
-            hashes, bounds = shingle_sets(part, shingle)
-            out += [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        return pa.array(out, pa.binary())
-
-    return made(text)
+def shingles(column: pa.Array, shingle: int) -> pa.Array:
+    """Each text's sorted distinct shingle hashes as bytes."""
+    out = []
+    for part in parts(column):
+        hashes, bounds = shingle_sets(part, shingle)
+        out += [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.array(out, pa.binary())
 
 
 def alike(one: Column, other: Column, least: int) -> Column:
@@ -128,12 +123,24 @@ def alike(one: Column, other: Column, least: int) -> Column:
     return compared(one, other)
 
 
-def checked(pairs: DataFrame, texts: DataFrame, shingle: int, least: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of nodes whose full shingle sets are alike."""
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = shared_table(texts.join(needed, "node").select("node", shingles(F.col("text"), shingle).alias("shingles")))
-    right = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_right")), "b")
-    both = right.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_left")), "a")
+def checked(pairs: DataFrame, sets: DataFrame, blocks: DataFrame, shingle: int, least: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of nodes whose full shingle sets are alike.
+
+    The stored blocks are told which of their texts are needed, so that only those are read and none is shuffled.
+    """
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sets.select("node", "block"), "node")
+
+    def asked(table: pa.Table) -> pa.Table:
+        return answers_table([(table["block"][0].as_py(), 0, packed(table["node"].to_numpy()))])
+
+    def hashed(table: pa.Table, answers: dict) -> pa.Table:
+        table = table.filter(pa.array(np.isin(table["row"].to_numpy(), answers.get(0, []))))
+        texts = pa.concat_arrays([c.field("text") for c in table["doc"].chunks]) if table.num_rows else pa.array([], pa.string())
+        return pa.table({"node": table["row"], "shingles": shingles(texts, shingle)})
+
+    found = shared_table(by_block(blocks, needed.groupBy("block").applyInArrow(asked, ANSWERS), hashed, "node long, shingles binary"))
+    right = pairs.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("_right")), "b")
+    both = right.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("_left")), "a")
     return both.where(alike(F.col("_left"), F.col("_right"), least)).select("a", "b")
 
 
@@ -143,11 +150,15 @@ def buckets(sets: DataFrame) -> DataFrame:
     return bands.withColumn("key", F.xxhash64("band", F.substring("sketch", 2 * BAND * F.col("band") + 1, F.lit(2 * BAND))))
 
 
-def leader_pairs(sets: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's leader; leaders follow one of two orders, so most buckets of a group agree."""
-    members = buckets(sets).select("key", "node", F.xxhash64("node", F.col("band") % 2).alias("order"))
-    leaders = members.groupBy("key").agg(F.min_by("node", "order").alias("a"), F.count("*").alias("members")).where("members > 1")
-    return members.join(leaders, "key").where("a <> node").select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct()
+def crowded(sets: DataFrame) -> DataFrame:
+    """The members of all buckets with more than one, each with the bucket's ``leader``.
+
+    Leaders follow one of two orders, so most buckets of a group agree on them.
+    """
+    members = buckets(sets.select("node", "sketch")).select("key", "node", "band")
+    order = F.xxhash64("node", F.col("band") % 2)
+    leaders = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node")).alias("first"), F.count("*").alias("members"))
+    return members.join(leaders.where("members > 1").select("key", F.col("first.node").alias("leader")), "key")
 
 
 def compare_block(table: pa.Table) -> pa.Table:
@@ -168,14 +179,13 @@ def compare_block(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
 
-def rest_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def rest_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs that share a bucket but not yet a group, as far as their sketches are alike.
 
     ``groups`` gives a ``node`` its ``root``.  In a bucket the members outside its largest group
     (side 0) meet all members (side 1).  Both sides are cut into blocks of about TOGETHER rows.
     """
-    known = sets.join(groups, "node", "left").select("node", "sketch", F.coalesce("root", "node").alias("group"))
-    members = buckets(known).select("key", "band", "node", "group")
+    members = members.join(groups, "node", "left").select("key", "band", "node", F.coalesce("root", "node").alias("group"))
     sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"))
     several = sizes.groupBy("key").agg(F.count("*").alias("n"), F.max_by("group", F.struct("size", "group")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all"))
     several = several.where("n > 1").select(
@@ -202,11 +212,15 @@ def grouped(
     alone has a null ``component_id`` and is kept.  The sketches' bands are laid out for a ``least``
     of LIKE or more.
     """
-    texts = df.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    stored = shared_table(texts.select("*", F.monotonically_increasing_id().alias("node"), sketched(F.col("text"), shingle).alias("_s")).select("id", "text", "node", "_s.*"))
-    sets = shared_table(stored.where("n_shingles > 0").groupBy("content").agg(F.min("node").alias("node"), F.min("id").alias("least"), F.first("sketch").alias("sketch")))
-    links = shared_table(checked(shared_table(leader_pairs(sets)), stored, shingle, least))
-    more = shared_table(checked(shared_table(rest_pairs(sets, components(links))), stored, shingle, least))
+    blocks = stored_blocks(df.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")))
+    stored = shared_table(blocks.select("block", F.col("row").alias("node"), "doc.id", sketched(F.col("doc.text"), shingle).alias("_s")).select("block", "node", "id", "_s.*"))
+    first = F.min_by(F.struct("node", "block", "sketch"), "node").alias("first")
+    sets = stored.where("n_shingles > 0").groupBy("content").agg(F.min("id").alias("least"), first)
+    sets = shared_table(sets.select("content", "least", "first.*"))
+    members = shared_table(crowded(sets))
+    pairs = members.where("leader <> node").select(F.greatest("leader", "node").alias("a"), F.least("leader", "node").alias("b")).distinct()
+    links = shared_table(checked(shared_table(pairs), sets, blocks, shingle, least))
+    more = shared_table(checked(shared_table(rest_pairs(members, sets, components(links))), sets, blocks, shingle, least))
     roots = components(links.union(more))
     rooted = sets.join(roots, "node", "left").select("content", "least", F.coalesce("root", "node").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
