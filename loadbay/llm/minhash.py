@@ -10,11 +10,13 @@ Candidates share a band of BAND places.  They are settled in two steps, both che
 1. In each bucket, all members are compared with one or two leaders.  This joins even a very
    large group of near copies without forming its pairs.
 2. In buckets that still hold several groups, members of different groups are compared with
-   each other, in blocks of bounded size, and those whose sketches are alike are checked.
+   each other, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -33,7 +35,7 @@ COORDINATES, BAND = 240, 5
 # Fewer equal places than this have a chance of 1 in a hundred million for linked texts.
 LEAST_EQUAL = 150
 # Members of one bucket that are compared with as many others in one task.
-TOGETHER = 4096
+TOGETHER = 1024
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SKETCH = "struct<n_shingles: bigint, content: binary, sketch: binary>"
 
@@ -123,12 +125,12 @@ def alike(one: Column, other: Column, least: int) -> Column:
     return compared(one, other)
 
 
-def checked(pairs: DataFrame, sets: DataFrame, blocks: DataFrame, shingle: int, least: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of nodes whose full shingle sets are alike.
+def full_sets(nodes: DataFrame, sets: DataFrame, blocks: DataFrame, shingle: int) -> DataFrame:
+    """``node`` and the whole ``shingles`` of some nodes.
 
-    The stored blocks are told which of their texts are needed, so that only those are read and none is shuffled.
+    The stored blocks are told which of their texts are needed, so that no text is shuffled.
     """
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sets.select("node", "block"), "node")
+    needed = nodes.distinct().join(sets.select("node", "block"), "node")
 
     def asked(table: pa.Table) -> pa.Table:
         return answers_table([(table["block"][0].as_py(), 0, packed(table["node"].to_numpy()))])
@@ -138,7 +140,14 @@ def checked(pairs: DataFrame, sets: DataFrame, blocks: DataFrame, shingle: int,
         texts = pa.concat_arrays([c.field("text") for c in table["doc"].chunks]) if table.num_rows else pa.array([], pa.string())
         return pa.table({"node": table["row"], "shingles": shingles(texts, shingle)})
 
-    found = shared_table(by_block(blocks, needed.groupBy("block").applyInArrow(asked, ANSWERS), hashed, "node long, shingles binary"))
+    return shared_table(by_block(blocks, needed.groupBy("block").applyInArrow(asked, ANSWERS), hashed, "node long, shingles binary"))
+
+
+def leader_links(members: DataFrame, sets: DataFrame, blocks: DataFrame, shingle: int, least: int) -> DataFrame:
+    """Links ``a``, ``b`` between members of a bucket and its leader whose full sets are alike."""
+    pairs = members.where("leader <> node").select(F.greatest("leader", "node").alias("a"), F.least("leader", "node").alias("b"))
+    pairs = shared_table(pairs.distinct())
+    found = full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), sets, blocks, shingle)
     right = pairs.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("_right")), "b")
     both = right.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("_left")), "a")
     return both.where(alike(F.col("_left"), F.col("_right"), least)).select("a", "b")
@@ -161,29 +170,57 @@ def crowded(sets: DataFrame) -> DataFrame:
     return members.join(leaders.where("members > 1").select("key", F.col("first.node").alias("leader")), "key")
 
 
-def compare_block(table: pa.Table) -> pa.Table:
-    """Pairs of different groups in one block of a bucket whose sketches are alike and first agree in this band."""
-    band = table["band"][0].as_py()
-    node, group, side = (table[c].to_numpy() for c in ("node", "group", "side"))
+def candidates(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """In one block of a bucket: each row of side 0, and the rows of side 1 in other groups that may be linked with it.
+
+    Sketches must be alike, and this band the first in which they agree.
+    """
+    group, side = table["group"].to_numpy(), table["side"].to_numpy()
     sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
-    ones, others = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-    found = [(np.zeros(0, np.int64),) * 2]
-    for i in ones:
+    others, band = np.flatnonzero(side == 1), table["band"][0].as_py()
+    for i in np.flatnonzero(side == 0).tolist():
         rest = others[group[others] != group[i]]
         equal = sketch[rest] == sketch[i]
         near = equal.sum(axis=1) >= LEAST_EQUAL
         rest, equal = rest[near], equal[near]
-        first = equal.reshape(len(rest), COORDINATES // BAND, BAND).all(axis=2).argmax(axis=1) == band
-        found.append((np.full(int(first.sum()), node[i]), node[rest[first]]))
-    a, b = (np.concatenate(x) for x in zip(*found))
+        yield i, rest[equal.reshape(len(rest), COORDINATES // BAND, BAND).all(axis=2).argmax(axis=1) == band]
+
+
+def with_candidates(table: pa.Table) -> pa.Table:
+    """The rows of a block that have any candidate."""
+    keep = np.zeros(table.num_rows, dtype=bool)
+    for i, rest in candidates(table):
+        keep[rest] = True
+        keep[i] |= len(rest) > 0
+    return table.drop_columns("sketch").filter(pa.array(keep))
+
+
+def links_in_block(table: pa.Table, least: int) -> pa.Table:
+    """Links ``a``, ``b`` between rows whose full sets are alike, at most one from a row to each other group."""
+    node, group = table["node"].to_numpy(), table["group"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    for i, rest in candidates(table):
+        if not len(rest):
+            continue
+        own, sizes, others = sets[i], np.array([len(sets[k]) for k in rest]), np.concatenate([sets[k] for k in rest])
+        same = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+        shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
+        linked = rest[100 * shared >= least * (len(own) + sizes - shared)]
+        linked = linked[np.unique(group[linked], return_index=True)[1]]
+        found.append(np.column_stack([np.full(len(linked), node[i]), node[linked]]))
+    a, b = np.concatenate(found).T
     return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
 
-def rest_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not yet a group, as far as their sketches are alike.
+def links_between_groups(
+    members: DataFrame, groups: DataFrame, sets: DataFrame, blocks: DataFrame, shingle: int, least: int
+) -> DataFrame:
+    """Links ``a``, ``b`` that join groups which share a bucket.
 
     ``groups`` gives a ``node`` its ``root``.  In a bucket the members outside its largest group
-    (side 0) meet all members (side 1).  Both sides are cut into blocks of about TOGETHER rows.
+    (side 0) meet all members (side 1).  Both sides are cut into blocks of about TOGETHER rows, and
+    pairs never leave a block: first only rows with candidates stay, then these bring their full sets.
     """
     members = members.join(groups, "node", "left").select("key", "band", "node", F.coalesce("root", "node").alias("group"))
     sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"))
@@ -196,9 +233,12 @@ def rest_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFr
     ones = placed.where("group <> main").select("*", F.lit(0).alias("side"), F.pmod(own, "outer").cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.col("inner") - 1)).alias("j"))
     others = placed.select("*", F.lit(1).alias("side"), F.explode(F.sequence(F.lit(0), F.col("outer") - 1)).alias("i"), F.pmod(own, "inner").cast("int").alias("j"))
     columns = ["key", "band", "i", "j", "side", "node", "group"]
-    # Few buckets are left, so only their members' sketches are dealt out.
-    blocks = ones.select(columns).union(others.select(columns)).join(sets.select("node", "sketch"), "node")
-    return blocks.groupBy("key", "band", "i", "j").applyInArrow(compare_block, "a long, b long").distinct()
+    dealt = ones.select(columns).union(others.select(columns)).join(sets.select("node", "sketch"), "node").select(*columns, "sketch")
+    schema = "key long, band int, i int, j int, side int, node long, group long"
+    likely = shared_table(dealt.groupBy("key", "i", "j").applyInArrow(with_candidates, schema))
+    found = full_sets(likely.select("node"), sets, blocks, shingle)
+    whole = likely.join(sets.select("node", "sketch").join(found, "node"), "node")
+    return whole.groupBy("key", "i", "j").applyInArrow(lambda table: links_in_block(table, least), "a long, b long").distinct()
 
 
 def grouped(
@@ -218,9 +258,8 @@ def grouped(
     sets = stored.where("n_shingles > 0").groupBy("content").agg(F.min("id").alias("least"), first)
     sets = shared_table(sets.select("content", "least", "first.*"))
     members = shared_table(crowded(sets))
-    pairs = members.where("leader <> node").select(F.greatest("leader", "node").alias("a"), F.least("leader", "node").alias("b")).distinct()
-    links = shared_table(checked(shared_table(pairs), sets, blocks, shingle, least))
-    more = shared_table(checked(shared_table(rest_pairs(members, sets, components(links))), sets, blocks, shingle, least))
+    links = shared_table(leader_links(members, sets, blocks, shingle, least))
+    more = shared_table(links_between_groups(members, components(links), sets, blocks, shingle, least))
     roots = components(links.union(more))
     rooted = sets.join(roots, "node", "left").select("content", "least", F.coalesce("root", "node").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
