@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from loadbay.plans import database_reads, jobs, landing, workbooks
+from loadbay.plans import database_reads, jobs, landing, providers, workbooks
 
 TABLES = ["landed_files", "file_lines", "load_runs", "load_definitions", "sheet_cells", "registrations"]
 
@@ -27,6 +27,7 @@ CASES = [
     (database_reads.jdbc_query_scan, database_reads.JDBC_QUERY_SCAN_SQL),
     (database_reads.jdbc_parallel_scan, database_reads.JDBC_PARALLEL_SCAN_SQL),
     (database_reads.registration_changes_since, database_reads.REGISTRATION_CHANGES_SINCE_SQL),
+    (providers.registration_successors, providers.REGISTRATION_SUCCESSORS_SQL),
     (jobs.load_registration_fees, database_reads.JDBC_PARALLEL_SCAN_SQL),
 ]
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from loadbay.plans import definitions, jobs, landing, scans
+from loadbay.plans import claims, definitions, jobs, landing, members, scans
 from loadbay.sources.landing import TABLES
 
 MAY = datetime(2026, 5, 1)
@@ -23,6 +23,8 @@ DEFINITIONS = {
     jobs.CLAIMS_DAILY_COPY: delimited("claims"),
     jobs.PROVIDER_ROSTER: delimited("roster", "|"),
     jobs.ELIGIBILITY_SPANS: delimited("spans"),
+    jobs.MEMBERS_LATIN1: delimited("members", ";"),
+    jobs.MEMBERS_UTF16: delimited("members_export", "\t"),
     50: delimited("colliding"),
     51: '{"source": {"jsonClass": "UnknownSource"}}',
 }
@@ -41,6 +43,8 @@ FILES = {
         b"A,m1,20260101,20261231,A", b"A,m1,20260601,20260630,A", b"A,m2,20260101,20260629,A",
         b"B,m3,20260101,20261231,T", b"B,m4,unknown,20261231,A",
     ]),
+    9: (jobs.MEMBERS_LATIN1, [b"Member #;First Name;City", b"m1;Ann;Old Town", b"m2;Bob;Mill", b"Member #;First Name;City"]),
+    10: (jobs.MEMBERS_UTF16, [b"City\tMember #\tZip", b"New Town\tm1\t0123", b"\tm2\t", b"Nowhere\t\t1"]),
 }
 
 
@@ -119,6 +123,18 @@ def test_active_members(spark, zone):
     assert found(jobs.active_members_by_plan(spark, zone), "plan_code", "members", "spans") == [("A", 1, 2)]
 
 
+def test_members_of_both_feeds_are_merged(spark, zone):
+    assert found(members.current_members(spark, zone), "member_num", "first_name", "city", "zip", "gender") == [
+        ("m1", "Ann", "New Town", "0123", None), ("m2", "Bob", "Mill", None, None),
+    ]
+
+
+def test_claims_with_unreadable_amounts_are_set_aside(spark, zone):
+    typed = claims.typed_claims(spark, zone).selectExpr("provider_num", "cast(paid_amt_usd as string) paid", "service_date")
+    assert found(typed, "*") == [("p1", "10.50", None), ("p1", "5.00", None), ("p9", "1.00", None)]
+    assert found(spark.table("small_zone.claims_unreadable"), "provider_num", "paid_amt_usd", "unreadable_columns") == [("p2", "unknown", ["paid_amt_usd"])]
+
+
 def test_second_load_replaces_rows_and_columns(spark, zone):
     replaced = jobs.replace_target_table(spark, zone)
     assert replaced.columns == ["other"] and found(replaced, "other") == [("z",)]
