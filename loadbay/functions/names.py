@@ -37,6 +37,10 @@ _py = {
 }
 
 
+class NoColumnsError(ValueError):
+    """No input has a record that could name a column."""
+
+
 class NameCollisionError(ValueError):
     """Two source columns normalise to the same name."""
 

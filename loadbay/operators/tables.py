@@ -5,7 +5,7 @@ A load writes Parquet exactly once, into a directory that did not exist before
 committed does it point the catalog table at the new directory:
 
 * a table with the same schema is switched with ``ALTER TABLE .. SET LOCATION``;
-* a table whose schema changes gets the new schema with the new location;
+* a table whose schema changes has the columns of both while it moves;
 * a new table is registered as an external Parquet table.
 
 A failed write therefore leaves the previous table readable and unchanged.  The
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loadbay.functions.sqltext import classify_input
 from loadbay.spec import HiveTarget
@@ -88,18 +90,34 @@ def same_dir(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
-def _switch(spark: SparkSession, ident: str, db: str, name: str, previous: str, location: str, written: DataFrame) -> None:
-    """Give an existing table a new schema and location; if that fails, it stays as it was."""
+def switch_steps(spark: SparkSession, table: str, location: str, written: StructType) -> Iterator[str]:
+    """Give an existing table a new schema and location, one catalog change at a time.
+
+    The catalog can't change both at once, so the table first gets the columns of both schemas.  Whoever
+    reads between two changes sees all old rows or all new rows, with nulls in the other schema's
+    columns.  If a column keeps its name but changes its type, a read just after the move may fail, but never
+    gives wrong values.  An error on the way restores the old schema.
+    """
+    db, name = table.split(".", 1)
+    ident = f"{quote_ident(db)}.{quote_ident(name)}"
     catalog = spark._jsparkSession.sharedState().externalCatalog()
-    old = spark.table(ident)._jdf.schema()
-    catalog.alterTableDataSchema(db, name, written._jdf.schema())
+
+    def set_schema(schema: StructType) -> None:
+        catalog.alterTableDataSchema(db, name, spark._jsparkSession.parseDataType(schema.json()))
+        spark.sql(f"REFRESH TABLE {ident}")
+
+    old = spark.table(table).schema
+    known = {f.name.lower() for f in old}
     try:
+        set_schema(StructType([*old, *(f for f in written if f.name.lower() not in known)]))
+        yield "columns of both"
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(location)}")
+        spark.sql(f"REFRESH TABLE {ident}")
     except Exception:
-        catalog.alterTableDataSchema(db, name, old)
+        set_schema(old)
         raise
-    finally:
-        spark.sql(f"REFRESH TABLE {ident}")
+    yield "new rows"
+    set_schema(written)
 
 
 def publish(
@@ -127,7 +145,8 @@ def publish(
         spark.sql(f"ALTER TABLE {ident} SET LOCATION {sql_string(location)}")
         spark.sql(f"REFRESH TABLE {ident}")
     else:
-        _switch(spark, ident, db, name, previous, location, written)
+        for _ in switch_steps(spark, table, location, written.schema):
+            pass
     if previous is not None and not same_dir(previous, location):
         for made in list(_CREATED_DIRS):
             if same_dir(made, previous):

@@ -40,7 +40,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.names import NameCollisionError, normalize_name_col, normalized_names
+from loadbay.functions.names import NameCollisionError, NoColumnsError, normalize_name_col, normalized_names
 from loadbay.functions.text import (
     decode_text,
     drop_bom_and_cr,
@@ -255,11 +255,11 @@ class DelimitedScan:
         """Records stacked by normalised column name; null where a file lacks a column.
 
         Raises :class:`NameCollisionError` if a file's header has two names that
-        normalise alike, and ``ValueError`` if the files yield no column at all.
+        normalise alike, and :class:`NoColumnsError` if the files yield no column at all.
         """
         cols = self.output_columns()
         if not cols:
-            raise ValueError("the inputs yield no column")
+            raise NoColumnsError("the inputs yield no column")
         r = self.records()
         sel = [
             F.get(F.col("values"), (F.array_position(F.col("norm_names"), c) - 1).cast("int")).alias(c) for c in cols

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.cells import cell_text, is_a1, parse_a1, row_col
-from loadbay.functions.names import normalize_name_col, normalized_names
+from loadbay.functions.names import NoColumnsError, normalize_name_col, normalized_names
 from loadbay.session import bounded_broadcast, keep
 from loadbay.sources.landing import LandingZone
 from loadbay.spec import ExcelSource, LoadDefinition
@@ -198,7 +198,7 @@ class WorkbookScan:
                 if n not in out_cols:
                     out_cols.append(n)
         if not out_cols:
-            raise ValueError("the inputs yield no column")
+            raise NoColumnsError("the inputs yield no column")
         names = self.names().select(
             "file_id", "col", normalize_name_col(F.col("column_name"), F.col("column_pos")).alias("norm")
         )

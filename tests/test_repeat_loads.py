@@ -7,6 +7,7 @@ from loadbay.operators import tables
 from loadbay.plans.load import LoadContext, run_load
 from loadbay.sources.landing import TABLES, LandingZone
 from loadbay.spec import HiveTarget
+from loadbay.streaming import ingest
 from loadbay.streaming.ingest import append_month, read_appended, start_ingest
 
 
@@ -49,6 +50,39 @@ def test_appends_keep_earlier_rows_and_streams_continue(spark, small_zone, scrat
         assert read_appended(spark, f"{root}-{name}").count() == full
 
 
+def test_an_empty_delivery_stops_neither_streams_nor_appends(spark, small_zone, scratch):
+    root = f"{scratch}/growing-empty"
+    files = spark.read.parquet(f"{small_zone}/landed_files.parquet").where("def_id = 1")
+    lines = spark.read.parquet(f"{small_zone}/file_lines.parquet")
+    full = files.join(lines.where("length(raw) > 0").groupBy("file_id").count().where("count > 1"), "file_id", "left_semi").first().file_id
+    empty = files.where(F.col("file_id") != full).first().file_id
+    spark.read.parquet(f"{small_zone}/load_definitions.parquet").write.parquet(f"{root}/load_definitions.parquet")
+    for file_id in (empty, full):
+        files.where(F.col("file_id") == file_id).coalesce(1).write.mode("append").parquet(f"{root}/landed_files.parquet")
+        lines.where(F.col("file_id") == (file_id if file_id == full else -1)).coalesce(1).write.mode("append").parquet(f"{root}/file_lines.parquet")
+        query = start_ingest(LandingZone(spark, root), 1, f"{root}-stream", f"{root}-checkpoint")
+        query.awaitTermination()
+        assert query.exception() is None
+    assert {r.file_id for r in read_appended(spark, f"{root}-stream").collect()} == {full}
+    assert {r.file_id for r in spark.read.parquet(f"{root}-stream/_loaded_files").collect()} == {empty, full}
+
+
+def test_an_unfinished_batch_is_finished_by_the_next_run(spark, small_zone, scratch, monkeypatch):
+    zone, table_dir = LandingZone(spark, small_zone), f"{scratch}/unfinished"
+    files = zone.files_of([2])
+    first = files.orderBy("file_id").limit(2)
+    stored = ingest.file_frame
+    with monkeypatch.context() as broken:
+        # The run ends after the plan and before any row.
+        broken.setattr(ingest, "file_frame", lambda *a, **b: stored(*a, **b).withColumn("x", F.raise_error(F.lit("lost"))))
+        with pytest.raises(Exception):
+            ingest.append_files(zone, 2, first, table_dir)
+    assert ingest.append_files(zone, 2, files, table_dir) == files.count()
+    assert ingest.append_files(zone, 2, files, table_dir) == 0
+    full = run_load(LoadContext(zone, f"{scratch}/lake-unfinished"), 2).rows
+    assert read_appended(spark, table_dir).count() == full
+
+
 def test_failed_switch_leaves_the_old_table(spark, scratch, monkeypatch):
     target = HiveTarget("switching", "numbers", f"{scratch}/switching")
     tables.publish(spark, spark.range(3), target)

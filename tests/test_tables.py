@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from loadbay.operators.tables import publish, read_parquet_table, table_location, with_user_sql
+from loadbay.operators.tables import publish, read_parquet_table, switch_steps, table_location, with_user_sql
 from loadbay.spec import HiveTarget
 
 
@@ -45,3 +45,17 @@ def test_user_sql_sees_bare_name_and_rejects_ddl(spark):
     assert nested.first().n == 4
     with pytest.raises(ValueError):
         with_user_sql(spark, df, "p", "DROP TABLE finance.remittance")
+
+
+def test_readers_see_whole_rows_while_a_table_changes_its_columns(spark, scratch):
+    target = HiveTarget("moving", "t", "/w")
+    publish(spark, spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), target, f"{scratch}/lake-moving")
+    new = spark.createDataFrame([("b", 1.5)], "v string, amount double")
+    new.write.parquet(f"{scratch}/moved")
+
+    def seen():
+        return sorted((tuple(v for v in r if v is not None) for r in spark.table("moving.t").collect()), key=repr)
+
+    states = [seen() for _ in switch_steps(spark, "moving.t", f"{scratch}/moved", new.schema)]
+    assert states == [[(1, "a"), (2, "b")], [("b", 1.5)]]
+    assert spark.table("moving.t").columns == ["v", "amount"] and seen() == [("b", 1.5)]
