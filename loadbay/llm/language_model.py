@@ -80,7 +80,10 @@ def totals(questions: list) -> list:
     for known, _, pairs, _ in questions:
         own, own_pairs = places[at:at + len(known)], pair_places[pair_at:pair_at + len(pairs)]
         at, pair_at = at + len(known), pair_at + len(pairs)
-        out.append((counts[own], pair_counts[own_pairs].astype(np.uint32), int(counts.sum()), int((counts > 0).sum())))
+        arc_counts = pair_counts[own_pairs]
+        # Most counts are small, so they travel in the narrowest type that holds them all.
+        narrow = np.min_scalar_type(int(arc_counts.max(initial=0)))
+        out.append((counts[own], arc_counts.astype(narrow), int(counts.sum()), int((counts > 0).sum())))
     return out
 
 

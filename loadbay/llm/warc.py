@@ -53,7 +53,8 @@ def url_key(url: str | None) -> str:
     except ValueError:
         return quote(url.lower(), safe=":/?&=%")
     path = quote((parts.path or "/") + (f"?{parts.query}" if parts.query else ""), safe="/?&=%,;:@+$!~*'()-._")
-    return (",".join(reversed(host.split("."))) + port + ")" + path).lower()
+    # Index lines end their key at the first space, so none may stay in a host either.
+    return (quote(",".join(reversed(host.split("."))), safe=",:[]~") + port + ")" + path).lower()
 
 
 def located(folder: str) -> tuple[fs.FileSystem, str]:

@@ -12,7 +12,8 @@ from loadbay.llm.warc import parsed, record, url_key, with_revisits, write_archi
 def test_archive_round_trip(spark, scratch):
     page = "<p>made-up page</p>" * 100
     rows = [(1, "http://www.a.example/x", page), (2, "http://b.example/", page), (3, None, page), (4, "http://a.example/x#y", "small"),
-            (5, "http://a.example/x", "small"), (6, "bad url \r\n:", ""), (None, "http://c.example", page), (7, "http://é.example/ü", "é")]
+            (5, "http://a.example/x", "small"), (6, "bad url \r\n:", ""), (None, "http://c.example", page), (7, "http://é.example/ü", "é"),
+            (8, "http://a b.example/", "space in the host"), (9, "http://[x y]/ z", "not a host")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
     archive = write_archive(with_revisits(pages), f"{scratch}/archive")
     got = {r.record_id.split(":")[-1]: r for r in archive.records().collect()}
@@ -25,6 +26,8 @@ def test_archive_round_trip(spark, scratch):
         assert row.payload == (None if again else html.encode())
     found = archive.find("https://a.example/x", archive.directory()).collect()
     assert sorted(r.record_id for r in found) == ["urn:capture:1", "urn:capture:4", "urn:capture:5"]
+    assert [r.record_id for r in archive.find("http://a b.example/", archive.directory()).collect()] == ["urn:capture:8"]
+    assert archive.find_all(pages).count() == len(rows)
     assert archive.find("http://nowhere.example/", archive.directory()).count() == 0
 
 

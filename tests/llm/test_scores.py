@@ -3,9 +3,10 @@
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from loadbay.llm.language_model import PRIOR, DISCOUNT, scored
+from loadbay.llm.language_model import PRIOR, DISCOUNT, scored, totals
 from loadbay.llm.quality import accepted, tree_paths
 
 
@@ -36,6 +37,12 @@ def test_scores_equal_counted_probabilities(documents_of, odd_rows):
         assert math.isclose(row.score, model(text), rel_tol=1e-9)
 
 
+def test_counts_beyond_32_bits_are_whole():
+    key, count = np.array([7], dtype=np.uint64), np.array([3_000_000_000])
+    question = (key, count, key.astype(np.uint32), count.astype(np.uint32))
+    assert [(q[0].tolist(), q[1].tolist(), *q[2:]) for q in totals([question, question])] == [([6_000_000_000], [6_000_000_000], 6_000_000_000, 1)] * 2
+
+
 def test_no_training_text(documents_of, odd_rows):
     rows = scored(documents_of(odd_rows).withColumn("training", F.lit(None).cast("boolean")), "training").collect()
     assert {r.score for r in rows} == {0.0}
