@@ -27,10 +27,10 @@ to a shuffle join with skew splitting.
 
 Fields are split in the JVM by ``from_csv``.  To learn how many fields a record
 really had (``from_csv`` pads with nulls), every line is parsed with an extra
-sentinel field appended: the sentinel's position is the field count.  The
-struct width comes from the data: the largest delimiter count per delimiter is
-measured in the same job that finds the headers, and each delimiter gets the
-narrowest struct width (a power of four) that holds its widest record.
+sentinel field appended: the sentinel's position is the field count.  A record's
+struct is as wide as the widest header of its delimiter needs (a power of four), and of a
+longer record only that many fields are kept, so one record of thousands of fields costs the
+others nothing.  Only a query that counts fields uses structs for the widest record.
 """
 
 from __future__ import annotations
@@ -106,17 +106,23 @@ def sql_literal(value: str) -> str:
     return "'" + "".join(out) + "'"
 
 
+def _split_sql(text: str, delimiter: str, width: int, widest: int) -> str:
+    """SQL for the first ``width`` fields of ``text``, which has ``widest`` fields at most, as ``array<string>``."""
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    opts = csv_options(delimiter) | {"maxColumns": str(max(20480, widest + 1))}
+    pairs = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in opts.items())
+    # Bound through a lambda so the struct is parsed once, not once per field.
+    fields = ", ".join(f"s.c{i}" for i in range(width))
+    return f"transform(array(from_csv({text}, {sql_literal(schema)}, map({pairs}))), s -> array({fields}))[0]"
+
+
 def _parse_sql(text: str, delim: str, count: str, plan: dict[str, int]) -> str:
-    """SQL for ``from_csv`` of ``text`` plus the sentinel field, as ``array<string>``."""
+    """SQL for the fields of ``text`` plus the sentinel field, as ``array<string>``; null for records wider than planned."""
     branches = []
     for d, mx in plan.items():
         (w,) = _widths_for(mx)
-        schema = ", ".join(f"c{i} STRING" for i in range(w))
-        opts = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in (csv_options(d) | {"maxColumns": str(max(20480, w + 1))}).items())
-        parsed = f"from_csv(concat(`{text}`, {sql_literal(_suffix(d))}), {sql_literal(schema)}, map({opts}))"
-        # Bound through a lambda so the struct is parsed once, not once per field.
-        fields = ", ".join(f"s.c{i}" for i in range(w))
-        branches.append(f"WHEN `{delim}` = {sql_literal(d)} AND `{count}` <= {w - 2} THEN transform(array({parsed}), s -> array({fields}))[0]")
+        split = _split_sql(f"concat(`{text}`, {sql_literal(_suffix(d))})", d, w, w)
+        branches.append(f"WHEN `{delim}` = {sql_literal(d)} AND `{count}` <= {w - 2} THEN {split}")
     if not branches:
         return "CAST(NULL AS ARRAY<STRING>)"
     return "CASE " + " ".join(branches) + " END"
@@ -139,17 +145,25 @@ def _exact_sql(delim: str, plan: dict[str, int]) -> str:
     )
 
 
-def with_fields(df: DataFrame, text: str, delim: str, count: str, plan: dict[str, int], out: str) -> DataFrame:
+def with_fields(
+    df: DataFrame, text: str, delim: str, count: str, plan: dict[str, int], out: str, widest: dict[str, int] | None = None
+) -> DataFrame:
     """Add column ``out``: the fields of column ``text`` split by the row's delimiter.
 
-    ``plan`` maps each delimiter to the largest delimiter count among its lines.
+    ``plan`` maps each delimiter to the largest delimiter count that is split in full.  Of records
+    with more, as far as ``widest`` says that there are any, only the first fields are kept.
     The whole split is one SQL expression; the lambda binds the parse once, so
     however the optimizer inlines ``out``, each copy runs ``from_csv`` once.
     """
     if not plan:
         return df.withColumn(out, F.lit(None).cast("array<string>"))
     expr = f"transform(array({_parse_sql(text, delim, count, plan)}), a -> {_exact_sql(delim, plan)})[0]"
-    return df.withColumn(out, F.expr(expr))
+    longer = []
+    for d, most in (widest or {}).items():
+        (w,) = _widths_for(plan.get(d, 0))
+        if most > w - 2:
+            longer.append(f"WHEN `{delim}` = {sql_literal(d)} AND `{count}` > {w - 2} THEN {_split_sql(f'`{text}`', d, w, most + 2)}")
+    return df.withColumn(out, F.expr(f"CASE {' '.join(longer)} ELSE {expr} END" if longer else expr))
 
 
 def header_names(fields: Column, has_header: Column) -> Column:
@@ -175,15 +189,20 @@ class DelimitedScan:
 
     files: DataFrame
     lines: DataFrame
+    # The largest delimiter count of each delimiter, in headers and in all records.
     plan: dict[str, int]
+    widest: dict[str, int]
     _records: DataFrame | None = field(default=None, repr=False)
     _layouts: list[list[str]] | None = field(default=None, repr=False)
 
     def records(self) -> DataFrame:
-        """One row per record: ``file_id, def_id, line_no, line_text, fields, values``."""
+        """One row per record: ``file_id, def_id, line_no, line_text, values`` and its file's names.
+
+        ``values`` has a value for each column of the file, if the record does; further fields may be cut off.
+        """
         if self._records is None:
             rec = self.lines.where(F.col("role") == "record")
-            rec = with_fields(rec, "text", "delim", "n_delims", self.plan, "values")
+            rec = with_fields(rec, "text", "delim", "n_delims", self.plan, "values", self.widest)
             self._records = rec.select(
                 "file_id",
                 "def_id",
@@ -193,9 +212,14 @@ class DelimitedScan:
                 "norm_names",
                 "ncols",
                 "values",
-            ).withColumn("fields", F.size("values"))
+            )
         return self._records
 
+    def field_counts(self) -> DataFrame:
+        """One row per record with its number of ``fields`` and that of its file's columns, ``ncols``."""
+        rec = with_fields(self.lines.where(F.col("role") == "record"), "text", "delim", "n_delims", self.widest, "values")
+        return rec.select("file_id", "line_no", "ncols", F.size("values").alias("fields"))
+
     def long(self) -> DataFrame:
         """One row per record field, named by the file's header or by position."""
         r = self.records()
@@ -346,12 +370,9 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
         head_text = decoded(head_rows).select("file_id", F.col("text").alias("header_text"))
         base = info.join(per_file(heads), "file_id", "left").join(per_file(head_text), "file_id", "left")
         cached = keep(base)
-        plan = {
-            r.delim: int(r.m)
-            for r in cached.groupBy("delim").agg(F.max("max_delims").alias("m")).collect()
-            if r.m is not None
-        }
         base = cached.withColumn("header_delims", delimiter_count(F.col("header_text"), F.col("delim")))
+        most = base.groupBy("delim").agg(F.max("header_delims").alias("header"), F.max("max_delims").alias("record")).where("record IS NOT NULL").collect()
+        plan, widest = {r.delim: r.header for r in most}, {r.delim: int(r.record) for r in most}
         base = with_fields(base, "header_text", "delim", "header_delims", plan, "header_fields")
         names = header_names(F.col("header_fields"), F.col("has_header"))
         file_info = (
@@ -390,7 +411,7 @@ def scan_delimited(zone: LandingZone, files: DataFrame, defs: dict[int, LoadDefi
             .otherwise(F.lit("record"))
         )
         lines = lines.withColumn("role", role)
-    scan = DelimitedScan(files=scan_files, lines=lines, plan=plan)
+    scan = DelimitedScan(files=scan_files, lines=lines, plan=plan, widest=widest)
     scan.raw_layouts()
     return scan
 

@@ -117,6 +117,22 @@ def test_odd_lines_against_python_tokenizer(spark):
         assert got[(t, d)] == tokenize(t, d), (t, d)
 
 
+def test_first_fields_of_longer_records(spark):
+    """Records with far more fields than their header keep the fields that the header names."""
+    from loadbay.sources.delimited import delimiter_count, with_fields
+    from pyspark.sql import functions as F
+
+    # Made-up records: many fields, delimiters within quotes, an open quote and padding.
+    lines = [
+        ",".join(map(str, range(30_000))), 'a,"x,x,x,x,x,x,x,x,x,x",c', ' a , "b ""c" ,"d\\"e",,,,,,,,,,', 'a,b,"c,d,e,f,g,h,i,j,k,l', "a,b", "," * 40,
+    ]
+    df = spark.createDataFrame([(t, ",") for t in lines], "text string, delim string").withColumn("n", delimiter_count(F.col("text"), F.col("delim")))
+    found = with_fields(df, "text", "delim", "n", {",": 2}, "values", {",": 30_000}).collect()
+    for row in found:
+        expected = tokenize(row.text, ",") + [None] * 3
+        assert (list(row.values) + [None] * 3)[:3] == expected[:3], row.text[:50]
+
+
 def test_documented_examples(spark):
     from loadbay.sources.delimited import delimiter_count, with_fields
     from pyspark.sql import functions as F
