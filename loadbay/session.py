@@ -74,20 +74,30 @@ def bounded_broadcast(df, rows: int, limit: int = BROADCAST_ROWS):
 
 # Tables that the load now running has cached; none outside a load.
 _of_this_load: ContextVar[list | None] = ContextVar("tables cached by a load", default=None)
+# Those cached for reports, outside loads.
+_of_reports: list = []
 
 
 def keep(df):
     """Cache a small derived table until the load that uses it ends.
 
-    Outside a load the table stays cached with the frame returned to the caller,
-    until its landing zone is opened again or the session clears its cache.
+    Outside a load the table stays cached for the report returned to the caller,
+    until a landing zone is opened for the next one.
     """
     df = df.cache()
-    if (own := _of_this_load.get()) is not None:
-        own.append(df)
+    own = _of_this_load.get()
+    (_of_reports if own is None else own).append(df)
     return df
 
 
+def release_reports(spark: SparkSession) -> None:
+    """Release what earlier reports of this session have cached; one that is still read computes it again."""
+    while _of_reports:
+        df = _of_reports.pop()
+        if df.sparkSession is spark:
+            df.unpersist()
+
+
 @contextmanager
 def one_load():
     """Release whatever :func:`keep` caches inside the block when the block ends."""

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.session import configure, release_reports
 from loadbay.spec import LoadDefinition, Validation, validate
 
 TABLES = (
@@ -35,9 +36,8 @@ class LandingZone:
     file_ids: tuple[int, ...] | None = None
 
     def __post_init__(self):
-        from loadbay.session import configure
-
         configure(self.spark)
+        release_reports(self.spark)
         # Files may have landed since an earlier load of this session listed or cached them.
         self.spark.catalog.refreshByPath(self.root)
 
