@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.values import plain_words, read_timestamp
+from loadbay.operators.components import components
 from loadbay.plans import jobs
 from loadbay.plans.load import run_load
-from loadbay.session import checkpoint_dir
+from loadbay.session import checkpoint_dir, shared_table
 from loadbay.sources.landing import LandingZone
 
 ROSTER_ATTRIBUTES = [
@@ -92,6 +93,44 @@ def registration_successors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def one_edit_apart(names: DataFrame, keys: list[str]) -> DataFrame:
+    """Links ``a``, ``b`` that connect any two ``node`` whose ``name`` is one edit apart and whose ``keys`` are equal.
+
+    Names are distinct within their keys.  Each is dealt out whole and once without each character.  Names that
+    agree without the character at the same place differ by a replacement; a whole name that equals another
+    without a character, by an insertion.  So names are never compared pairwise, however many share their keys.
+    """
+    places = F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("place")
+    rest = F.when(F.col("place") == 0, F.col("name")).otherwise(
+        F.concat(F.expr("substring(name, 1, place - 1)"), F.expr("substring(name, place + 1)"))
+    )
+    dealt = names.select(*keys, "node", "name", places).select(*keys, "node", "place", rest.alias("rest"))
+    same_rest = Window.partitionBy(*keys, "rest")
+    whole = F.max(F.when(F.col("place") == 0, F.col("node"))).over(same_rest)
+    replaced = F.min("node").over(Window.partitionBy(*keys, "rest", "place"))
+    met = dealt.select("node", F.array(whole, replaced).alias("met"))
+    links = met.select("node", F.explode("met").alias("b"))
+    return links.where("b <> node").select(F.col("node").alias("a"), "b").distinct()
+
+
+def similar_groups(rows: DataFrame, id_column: str, name_column: str, keys: list[str]) -> DataFrame:
+    """Groups of two or more rows that agree in ``keys`` and have equal names, or names linked by steps of one edit.
+
+    Case and extra spaces of names don't matter; rows with a null name or key are in no group.  Gives each
+    row's id, the smallest id of its group as ``group_id`` and the ``group_size``.
+    """
+    known = rows.dropna(subset=[id_column, name_column, *keys]).select(id_column, *keys, plain_words(F.col(name_column)).alias("name"))
+    names = shared_table(known.groupBy(*keys, "name").agg(F.min(id_column).cast("long").alias("node"), F.count("*").alias("rows")))
+    grouped = names.join(components(one_edit_apart(names, keys)), "node", "left").withColumn("group_id", F.coalesce("root", "node"))
+    sizes = grouped.groupBy("group_id").agg(F.sum("rows").alias("group_size")).where("group_size > 1")
+    return known.join(grouped.join(sizes, "group_id"), [*keys, "name"]).select(id_column, "group_id", "group_size")
+
+
+def duplicate_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations that are probably one provider's, despite typing errors in its name."""
+    return similar_groups(LandingZone(spark, root).table("registrations"), "reg_id", "legal_name", ["entity_type", "state_code"])
+
+
 REGISTRATION_SUCCESSORS_SQL = """
 WITH RECURSIVE walk AS (
   SELECT reg_id, replaced_by AS target, 1 AS steps, [reg_id] AS passed FROM registrations WHERE replaced_by IS NOT NULL

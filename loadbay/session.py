@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,6 +45,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
+def shared_table(df):
+    """Write ``df`` as Parquet below the session's checkpoint folder and read it back."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df, *keys: str):
     """Hash-partition ``df`` on ``keys`` when its scan gives fewer tasks than the cluster has slots.
 

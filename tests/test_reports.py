@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from loadbay.plans import claims, definitions, jobs, landing, members, scans
+from loadbay.plans import claims, definitions, headers, jobs, landing, members, reloads, scans
 from loadbay.sources.landing import TABLES
 
 MAY = datetime(2026, 5, 1)
@@ -37,7 +37,7 @@ FILES = {
     4: (jobs.CLAIMS_DAILY_COPY, [b"other", b"z"]),
     5: (50, [b"Member #,member_num", b"a,b", b"a,b", b"ab\xff,c"]),
     6: (51, [b"x"]),
-    7: (None, [b"x"]),
+    7: (None, [b"Paid Amt (USD),Provider #,New,Claim #,Note"]),
     8: (jobs.ELIGIBILITY_SPANS, [
         b"plan_code,member_num,start_date,end_date,status",
         b"A,m1,20260101,20261231,A", b"A,m1,20260601,20260630,A", b"A,m2,20260101,20260629,A",
@@ -135,6 +135,28 @@ def test_claims_with_unreadable_amounts_are_set_aside(spark, zone):
     assert found(spark.table("small_zone.claims_unreadable"), "provider_num", "paid_amt_usd", "unreadable_columns") == [("p2", "unknown", ["paid_amt_usd"])]
 
 
+def test_types_are_suggested_from_all_values(spark, zone):
+    types = headers.suggest_column_types(spark, zone).where(f"def_id NOT IN ({jobs.MEMBERS_LATIN1}, {jobs.MEMBERS_UTF16})")
+    assert found(types, "def_id", "column_name", "suggested_type", "filled", "misfits") == sorted([
+        (jobs.CLAIMS_DAILY, "claim_num", "string", 4, 0), (jobs.CLAIMS_DAILY, "provider_num", "string", 4, 0),
+        (jobs.CLAIMS_DAILY, "paid_amt_usd", "string", 4, 0), (jobs.CLAIMS_DAILY, "note", "string", 1, 0),
+        (jobs.CLAIMS_DAILY_COPY, "other", "string", 1, 0),
+        (jobs.PROVIDER_ROSTER, "provider_num", "string", 3, 0), (jobs.PROVIDER_ROSTER, "practice_state", "string", 3, 0),
+        (jobs.PROVIDER_ROSTER, "last_update", "date", 3, 0),
+        (jobs.ELIGIBILITY_SPANS, "plan_code", "string", 5, 0), (jobs.ELIGIBILITY_SPANS, "member_num", "string", 5, 0),
+        (jobs.ELIGIBILITY_SPANS, "start_date", "string", 5, 0), (jobs.ELIGIBILITY_SPANS, "end_date", "date", 5, 0),
+        (jobs.ELIGIBILITY_SPANS, "status", "string", 5, 0),
+    ], key=repr)
+
+
+def test_unassigned_file_is_matched_by_four_of_its_five_names(spark, zone):
+    assert found(headers.match_unassigned_deliveries(spark, zone), "*") == [(7, "/in/7.csv", [jobs.CLAIMS_DAILY])]
+
+
+def test_reloads_hold_all_files_landed_so_far(spark, zone):
+    assert found(reloads.reload_after_new_deliveries(spark, zone), "*") == [(jobs.CLAIMS_DAILY, quarter, 2, 4) for quarter in (2, 3, 4)]
+
+
 def test_second_load_replaces_rows_and_columns(spark, zone):
     replaced = jobs.replace_target_table(spark, zone)
     assert replaced.columns == ["other"] and found(replaced, "other") == [("z",)]
