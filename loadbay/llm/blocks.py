@@ -27,21 +27,20 @@ from pyspark.sql.types import StructType
 from loadbay.session import checkpoint_dir
 
 BLOCK_ROWS = 2_000
+LONG_BYTES = 1 << 16
+# Stored, compressed bytes of documents for each owner.
+OWNER_BYTES = 32 << 20
 ANSWERS = "block long, owner int, payload binary"
 
 
-def shared_table(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet below the session's checkpoint folder and read it back."""
-    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def row_block(size: Column) -> Column:
+    """A block number: at most BLOCK_ROWS consecutive rows of one partition, or one row alone if its ``size`` is above LONG_BYTES.
 
-
-def row_block() -> Column:
-    """A block number: at most BLOCK_ROWS consecutive rows of one partition."""
+    So a block holds no more than BLOCK_ROWS * LONG_BYTES bytes, or a single row.
+    """
     row = F.monotonically_increasing_id()
     within = row.bitwiseAND(F.lit((1 << 33) - 1))
-    return F.shiftright(row, 33) * F.lit(1 << 20) + F.floor(within / BLOCK_ROWS)
+    return F.when(size > LONG_BYTES, row * 2 + 1).otherwise((row - within % BLOCK_ROWS) * 2)
 
 
 def stored_blocks(df: DataFrame) -> DataFrame:
@@ -53,7 +52,8 @@ def stored_blocks(df: DataFrame) -> DataFrame:
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
     name = f"blocks_{uuid.uuid4().hex}"
     row = F.monotonically_increasing_id().alias("row")
-    docs = df.select(row_block().alias("block"), row, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc"))
+    texts = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("long") for c, kind in df.dtypes if kind in ("string", "binary")]
+    docs = df.select(row_block(sum(texts, F.lit(0))).alias("block"), row, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc"))
     (
         docs.write.bucketBy(buckets, "block").sortBy("block")
         .option("path", f"{checkpoint_dir(spark)}/{name}").option("compression", "zstd").saveAsTable(name)
@@ -88,9 +88,14 @@ def answers_table(rows: Iterable[tuple[int, int, bytes]]) -> pa.Table:
 
 
 def owners_for(blocks: DataFrame) -> int:
-    """Owners so that each gets about as much as a few blocks hold; a power of two."""
-    partitions = max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
-    return 1 << (partitions - 1).bit_length()
+    """A power of two of owners, so that each owner's share stays the same as the documents grow.
+
+    There is one for every OWNER_BYTES of the stored files, but not fewer than shuffle partitions.
+    """
+    files = blocks.select("_metadata.file_path", "_metadata.file_size").distinct()
+    stored = files.agg(F.sum("file_size")).first()[0] or 0
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 1 << (max(partitions, 8, -(-stored // OWNER_BYTES)) - 1).bit_length()
 
 
 def ask(blocks: DataFrame, question: Callable, answers: DataFrame | None = None) -> DataFrame:

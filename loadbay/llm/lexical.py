@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.blocks import order_keys, shared_table
+from loadbay.llm.blocks import order_keys
 from loadbay.llm.text import TO_LOWER, parts, utf8, word_hashes, words
+from loadbay.session import shared_table
 
 BEST = 50
 # Items searched for in one pass over the documents; their words go to every task.

@@ -23,9 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.blocks import ANSWERS, answers_table, by_block, packed, shared_table, stored_blocks
-from loadbay.llm.components import components
+from loadbay.llm.blocks import ANSWERS, answers_table, by_block, packed, stored_blocks
+from loadbay.operators.components import components
 from loadbay.llm.text import MIX, TO_LOWER, mixed, parts, utf8, word_hashes, words
+from loadbay.session import shared_table
 
 SHINGLE_WORDS = 2
 # Texts are linked if 100 * shared shingles >= LIKE * all shingles of both.

@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.blocks import answer, ask, by_block, documents_of, order_keys, owners_for, shared_table, stored_blocks
+from loadbay.llm.blocks import answer, ask, by_block, documents_of, order_keys, owners_for, stored_blocks
 from loadbay.llm.text import mixed
+from loadbay.session import shared_table
 
 STEP = 1 << 18
 # Strings judged at a time, in bytes.

@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.blocks import ANSWERS, answers_table, by_block, documents_of, packed, shared_table, stored_blocks
-from loadbay.llm.components import components
+from loadbay.llm.blocks import ANSWERS, answers_table, by_block, documents_of, packed, stored_blocks
+from loadbay.operators.components import components
+from loadbay.session import shared_table
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
