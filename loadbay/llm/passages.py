@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.blocks import added_schema, with_columns
-from loadbay.llm.repeats import Symbols, without_repeats
+from loadbay.llm.repeats import CROWDED_RUNS, Symbols, without_repeats
 from loadbay.llm.text import MIX, binary_column, utf8, word_hashes, words
 
 REPEATED_WORDS = 50
@@ -130,19 +130,22 @@ def remaining_words(documents: pa.StructArray, symbols: Symbols, covered: np.nda
     })
 
 
-def without_repeated_passages(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = REPEATED_WORDS) -> DataFrame:
+def without_repeated_passages(
+    df: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = REPEATED_WORDS, crowded: int = CROWDED_RUNS
+) -> DataFrame:
     """Cut every word covered by ``width`` words that also start in a document with a smaller id.
 
     Adds ``kept`` (the remaining words, joined by one space), ``n_words`` (before the cut)
     and ``n_removed``, which replace input columns of those names.  Overlaps count, and
     passages are judged on the input.  A null text has no words; a null id comes after all
-    others; rows with one id never remove each other's text.
+    others; rows with one id never remove each other's text.  ``crowded`` is explained in
+    :func:`~loadbay.llm.repeats.without_repeats`.
     """
     return without_repeats(
         df, id_column, text_column, width,
         lambda column: word_symbols(column, width),
         lambda texts, smallest, groups: judge_words(texts, smallest, groups, width),
-        remaining_words, added_schema(df.schema, RESULT),
+        remaining_words, added_schema(df.schema, RESULT), crowded,
     )
 
 

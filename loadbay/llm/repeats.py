@@ -5,14 +5,18 @@ window is keyed by the smallest hash among the shorter *grams* in it, so equal
 windows have equal keys wherever they stand, and neighbouring windows mostly share
 one key: such a *run* travels as one string.
 
-Three passes over stored blocks settle all windows exactly:
+Four passes over stored blocks settle all windows exactly:
 
 1. Blocks ask which keys occur in more than one document; most text drops out here.
    (Four bytes of each key travel; a chance agreement only costs work.)
-2. Blocks send the distinct strings of the remaining runs with the smallest document
+2. A key that very many documents hold is *crowded*: a common phrase, or a passage that
+   stands among other words each time.  Blocks ask about each window under such keys by
+   a hash of the whole window, so these questions spread over all owners.  Windows that
+   no other document has drop out, and with them what made the strings differ.
+3. Blocks send the distinct strings of the remaining runs with the smallest document
    that holds each.  The owner of a key compares the strings: a *judge* says which
    windows of a string occur in strings of earlier documents.
-3. Blocks mark the symbols that such windows cover.
+4. Blocks mark the symbols that such windows cover.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from loadbay.session import shared_table
 STEP = 1 << 18
 # Strings judged at a time, in bytes.
 JUDGED_BYTES = 2_000_000
+# Runs under one key beyond which its windows are asked about one by one.
+CROWDED_RUNS = 1_000
 
 
 @dataclass
@@ -97,42 +103,103 @@ def rows_of(symbols: Symbols, first: np.ndarray) -> np.ndarray:
     return np.searchsorted(symbols.offsets, first, "right") - 1
 
 
-def ask_keys(symbols: Symbols, width: int, owners: int):
-    """To each owner: the block's distinct keys, and whether two rows of the block share them."""
-    first, _, keys = runs(symbols, width)
+def ask_keys(symbols: Symbols, first: np.ndarray, keys: np.ndarray, owners: int):
+    """To each owner: the block's distinct keys, and how often each occurs if two rows share it, else 1.
+
+    ``first`` is where each key's window, or run of windows, starts.
+    """
     codes, places, bounds = keyed(keys, owners)
     rows = rows_of(symbols, first)
     lo = np.full(len(codes), np.iinfo(np.int64).max)
     hi = np.zeros(len(codes), dtype=np.int64)
     np.minimum.at(lo, places, rows)
     np.maximum.at(hi, places, rows)
+    held = np.where(lo < hi, np.minimum(np.bincount(places, minlength=len(codes)), 65_535), 1).astype(np.uint16)
     for owner in np.flatnonzero(np.diff(bounds)):
         part = slice(bounds[owner], bounds[owner + 1])
-        yield int(owner), ((codes[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.packbits(lo[part] < hi[part]))
+        yield int(owner), ((codes[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32), held[part])
+
+
+def shared_keys(questions: list, crowded: int) -> list:
+    """For each block's keys: are they in more than one document, and do they occur more than ``crowded`` times?"""
+    values, which = np.unique(np.concatenate([keys for keys, _ in questions]), return_inverse=True)
+    totals = np.bincount(which, np.concatenate([held for _, held in questions]), len(values))[which]
+    parts = np.split(totals, np.cumsum([len(keys) for keys, _ in questions])[:-1])
+    return [(np.packbits(part > 1), np.packbits(part > crowded)) for part in parts]
+
+
+def told(answers: dict, bounds: np.ndarray, which: int) -> np.ndarray:
+    """For each distinct key of a block, what its owner said: is it shared (0), is it crowded (1)?"""
+    out = np.zeros(int(bounds[-1]), dtype=bool)
+    for owner, bits in answers.items():
+        part = slice(bounds[owner], bounds[owner + 1])
+        out[part] = np.unpackbits(bits[which], count=part.stop - part.start)
+    return out
+
+
+def spans(first: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of the given runs, and each one's run."""
+    counts = after - first
+    run = np.repeat(np.arange(len(first)), counts)
+    return np.arange(len(run)) + (first - np.cumsum(counts) + counts)[run], run
+
 
+def window_keys(symbols: Symbols, windows: np.ndarray, width: int) -> np.ndarray:
+    """A hash of all symbols of each window; ``windows`` ascend."""
+    keys = np.zeros(len(windows), dtype=np.uint64)
+    steps = [*range(0, width - symbols.gram, symbols.gram), width - symbols.gram]
+    a = 0
+    while a < len(windows):
+        lo = int(windows[a])
+        b = int(np.searchsorted(windows, lo + STEP))
+        hashes = symbols.hashes(lo, int(windows[b - 1]) + width - symbols.gram + 1)
+        for step in steps:
+            keys[a:b] = mixed(keys[a:b] + hashes[windows[a:b] - lo + step])
+        a = b
+    return keys
 
-def shared_keys(questions: list) -> list:
-    """For each block's keys: are they in more than one document?"""
-    keys = np.concatenate([k for k, _ in questions])
-    inside = np.concatenate([np.unpackbits(twice, count=len(k)) for k, twice in questions]).astype(bool)
-    values, counts = np.unique(np.concatenate([keys, keys[inside]]), return_counts=True)
-    values = values[counts > 1]
-    if not len(values):
-        return [np.packbits(np.zeros(len(k), dtype=bool)) for k, _ in questions]
-    return [np.packbits(values[np.minimum(np.searchsorted(values, k), len(values) - 1)] == k) for k, _ in questions]
 
+def ask_windows(symbols: Symbols, width: int, owners: int, shared: dict):
+    """To each owner: the hashes of the block's windows under crowded keys."""
+    first, after, keys = runs(symbols, width)
+    _, places, bounds = keyed(keys, owners)
+    crowded = told(shared, bounds, 1)[places]
+    windows, _ = spans(first[crowded], after[crowded])
+    yield from ask_keys(symbols, windows, window_keys(symbols, windows, width), owners)
+
+
+def trimmed(symbols: Symbols, first: np.ndarray, after: np.ndarray, width: int, owners: int, shared: dict):
+    """The parts of the runs whose windows are all shared: first window, window after the last, and run."""
+    windows, run = spans(first, after)
+    _, places, bounds = keyed(window_keys(symbols, windows, width), owners)
+    stay = told(shared, bounds, 0)[places]
+    windows, run = windows[stay], run[stay]
+    opens = np.ones(len(windows), dtype=bool)
+    opens[1:] = (np.diff(windows) != 1) | (np.diff(run) != 0)
+    closes = np.append(opens[1:], True)[:len(windows)]
+    return windows[opens], windows[closes] + 1, run[opens]
 
-def strings(symbols: Symbols, width: int, owners: int, shared: dict):
-    """The runs with shared keys, each run's string, and the distinct strings by owner."""
+
+def strings(symbols: Symbols, width: int, owners: int, answers: dict):
+    """The runs that other documents may share, each run's string, and the distinct strings by owner.
+
+    ``answers`` holds the owners' replies about keys, and from ``owners`` on those about windows.
+    """
     first, after, keys = runs(symbols, width)
     codes, places, bounds = keyed(keys, owners)
-    common = np.zeros(len(codes), dtype=bool)
-    for owner, bits in shared.items():
-        part = slice(bounds[owner], bounds[owner + 1])
-        common[part] = np.unpackbits(bits, count=part.stop - part.start)
-    kept = np.flatnonzero(common[places])
-    kept = kept[np.argsort(places[kept], kind="stable")]
-    first, after, codes = first[kept], after[kept], codes[places[kept]]
+    by_key = {o: value for o, value in answers.items() if o < owners}
+    by_window = {o - owners: value for o, value in answers.items() if o >= owners}
+    crowded = told(by_key, bounds, 1)[places]
+    plain = told(by_key, bounds, 0)[places] & ~crowded
+    codes = codes[places]
+    if crowded.any():
+        begin, end, run = trimmed(symbols, first[crowded], after[crowded], width, owners, by_window)
+        first, after = np.concatenate([first[plain], begin]), np.concatenate([after[plain], end])
+        codes = np.concatenate([codes[plain], codes[crowded][run]])
+    else:
+        first, after, codes = first[plain], after[plain], codes[plain]
+    order = np.argsort(codes, kind="stable")
+    first, after, codes = first[order], after[order], codes[order]
     lo, hi = symbols.cut(first, after + width - 1)
     text, seen = symbols.data.tobytes(), {}
     number = np.fromiter(
@@ -226,12 +293,14 @@ def covered(symbols: Symbols, documents: np.ndarray, width: int, owners: int, sh
 
 
 def without_repeats(
-    df: DataFrame, id_column: str, text_column: str, width: int, read: Callable, judge: Callable, write: Callable, schema
+    df: DataFrame, id_column: str, text_column: str, width: int, read: Callable, judge: Callable, write: Callable, schema,
+    crowded: int = CROWDED_RUNS,
 ) -> DataFrame:
-    """Run the three passes.
+    """Run the four passes.
 
     ``read`` turns a text column into :class:`Symbols`; ``judge`` compares strings under
-    one key; ``write(documents, symbols, covered)`` makes the result's rows.
+    one key; ``write(documents, symbols, covered)`` makes the result's rows.  ``crowded``
+    trades one owner's memory for questions about single windows; results stay the same.
     """
     blocks = stored_blocks(df)
     owners = owners_for(blocks)
@@ -240,7 +309,14 @@ def without_repeats(
         return order_keys(documents.field(id_column))
 
     def key_question(documents: pa.StructArray, _):
-        return ask_keys(read(documents.field(text_column)), width, owners)
+        symbols = read(documents.field(text_column))
+        first, _, keys = runs(symbols, width)
+        return ask_keys(symbols, first, keys, owners)
+
+    def window_question(documents: pa.StructArray, shared: dict):
+        if not any(bits.any() for _, bits in shared.values()):
+            return []
+        return ask_windows(read(documents.field(text_column)), width, owners, shared)
 
     def string_question(documents: pa.StructArray, shared: dict):
         return ask_strings(read(documents.field(text_column)), ids(documents), width, owners, shared)
@@ -248,11 +324,18 @@ def without_repeats(
     def finished(table: pa.Table, answers: dict) -> pa.Table:
         documents = documents_of(table)
         symbols = read(documents.field(text_column))
-        shared = {o: value for o, value in answers.items() if o < owners}
-        settled = {o - owners: value for o, value in answers.items() if o >= owners}
+        shared = {o: value for o, value in answers.items() if o < 2 * owners}
+        settled = {o - 2 * owners: value for o, value in answers.items() if o >= 2 * owners}
         return write(documents, symbols, covered(symbols, ids(documents), width, owners, shared, settled))
 
-    shared = shared_table(answer(ask(blocks, key_question), shared_keys))
+    def numbered_from(start: int, answers: DataFrame) -> DataFrame:
+        return answers.withColumn("owner", F.col("owner") + start)
+
+    def shares(questions: list) -> list:
+        return shared_keys(questions, crowded)
+
+    by_key = shared_table(answer(ask(blocks, key_question), shares))
+    by_window = shared_table(numbered_from(owners, answer(ask(blocks, window_question, by_key), shares)))
+    shared = by_key.unionByName(by_window)
     settled = answer(ask(blocks, string_question, shared), lambda questions: settle(questions, judge))
-    settled = settled.withColumn("owner", F.col("owner") + owners)
-    return by_block(blocks, shared.unionByName(settled), finished, schema)
+    return by_block(blocks, shared.unionByName(numbered_from(2 * owners, settled)), finished, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.blocks import added_schema, with_columns
-from loadbay.llm.repeats import Symbols, without_repeats
+from loadbay.llm.repeats import CROWDED_RUNS, Symbols, without_repeats
 from loadbay.llm.text import MIX, binary_column, lanes, utf8
 
 REPEATED_BYTES = 50
@@ -94,14 +94,16 @@ def remaining_bytes(documents: pa.StructArray, symbols: Symbols, covered: np.nda
     })
 
 
-def without_repeated_bytes(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = REPEATED_BYTES) -> DataFrame:
+def without_repeated_bytes(
+    df: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = REPEATED_BYTES, crowded: int = CROWDED_RUNS
+) -> DataFrame:
     """Cut every byte covered by a ``width``-byte string that also starts in a document with a smaller id.
 
     Adds ``kept`` (the remaining bytes; cuts may split a character), ``n_removed`` and
     ``n_spans`` (maximal removed runs), which replace input columns of those names.
     Overlaps count, and strings are judged on the input.  A null text is empty; a null
     id comes after all others; rows with one id never remove each other's text.
-    ``width`` is at least 8.
+    ``width`` is at least 8; ``crowded`` is explained in :func:`~loadbay.llm.repeats.without_repeats`.
     """
     if width < 8:
         raise ValueError("width must be at least 8 bytes")
@@ -109,7 +111,7 @@ def without_repeated_bytes(df: DataFrame, id_column: str = "doc_id", text_column
         df, id_column, text_column, width,
         lambda column: byte_symbols(column, width),
         lambda texts, smallest, groups: judge_bytes(texts, smallest, groups, width),
-        remaining_bytes, added_schema(df.schema, RESULT),
+        remaining_bytes, added_schema(df.schema, RESULT), crowded,
     )
 
 
