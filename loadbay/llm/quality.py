@@ -133,10 +133,14 @@ def held_out() -> Column:
 
 
 def accepted(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents whose quality score reaches ``threshold``, learned from ``labels``."""
-    rules = learned(shared_table(documents.select("doc_id", statistics(F.col("text")).alias("values"))), labels)
-    scored = documents.select(F.struct("*").alias("document"), statistics(F.col("text")).alias("values"))
-    return scored.where(rules.score(F.col("values")) >= threshold).select("document.*")
+    """The documents whose quality score reaches ``threshold``, learned from ``labels``.
+
+    A null text counts as an empty one.  Rows without ``doc_id`` are scored but not learned
+    from; repeated rows are each kept or dropped alike.
+    """
+    measured = shared_table(documents.select(F.struct("*").alias("document"), statistics(F.col("text")).alias("values")))
+    rules = learned(measured.select("document.doc_id", "values"), labels)
+    return measured.where(rules.score(F.col("values")) >= threshold).select("document.*")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
