@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.blocks import added_schema, with_columns
-from loadbay.llm.repeats import CROWDED_RUNS, Symbols, without_repeats
+from loadbay.llm.repeats import Symbols, without_repeats
 from loadbay.llm.text import MIX, binary_column, utf8, word_hashes, words
 
 REPEATED_WORDS = 50
+# All windows under shared keys are asked about one by one.  A question takes fewer bytes than a word, and
+# automata then get no texts that merely share a phrase, whose number grows faster than the corpus.
+CROWDED_RUNS = 1
 RESULT = "kept string, n_words long, n_removed long"
 
 

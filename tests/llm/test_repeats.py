@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from loadbay.llm import passages
 from loadbay.llm.passages import SuffixAutomaton, without_repeated_passages, word_symbols
 from loadbay.llm.repeats import ask_keys, ask_windows, runs, shared_keys, strings
 from loadbay.llm.substrings import without_repeated_bytes
@@ -77,6 +78,19 @@ def test_a_crowded_passage_sends_one_string(crowded_rows):
     assert before > 60 and after < before / 3
 
 
+def test_texts_that_share_only_a_phrase_send_no_string(crowded_rows):
+    symbols = word_symbols(pa.array([t for k, t in crowded_rows if 100 <= k < 140]), 20)
+    first, _, keys = runs(symbols, 20)
+
+    def reply(asked):
+        return {owner: shared_keys([question], passages.CROWDED_RUNS)[0] for owner, question in asked}
+
+    by_key = reply(ask_keys(symbols, first, keys, 8))
+    by_window = reply(ask_windows(symbols, 20, 8, by_key))
+    assert any(shared.any() for shared, _ in by_key.values())
+    assert not strings(symbols, 20, 8, by_key | {o + 8: bits for o, bits in by_window.items()})[3]
+
+
 def test_no_documents(documents_of):
     assert without_repeated_passages(documents_of([])).count() == 0
 
