@@ -97,3 +97,8 @@ def test_chains_lead_to_their_end(spark, length):
 
 def test_no_chains(spark):
     assert chain_ends(spark.createDataFrame([], "node long, next long")).count() == 0
+
+
+def test_typed_rows_are_read_without_a_cached_copy(spark):
+    for rows in typed_and_unreadable(spark.range(2).selectExpr("string(id) AS paid"), {"paid": read_amount}):
+        assert "InMemoryRelation" not in rows._jdf.queryExecution().withCachedData().toString()
