@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.names import normalize_name_col
 from loadbay.functions.values import suggested_types
 from loadbay.session import keep
-from loadbay.sources.delimited import scan_delimited
+from loadbay.sources.delimited import header_lines, scan_delimited
 from loadbay.sources.fixed_width import cut_long, layout_table
 from loadbay.sources.landing import LandingZone
 from loadbay.sources.workbook import read_regions
@@ -104,6 +104,10 @@ def match_unassigned_deliveries(spark: SparkSession, root: str) -> DataFrame:
     candidates = {k: d for k, d in zone.valid_definitions.items() if isinstance(d.source, (CsvSource, ExcelSource)) and d.source.has_header}
     unassigned = keep(zone.deliveries().where("def_id IS NULL").select("file_id", "path"))
     assigned = zone.files_of(list(candidates))
+    # Each way of reading goes over the first lines of the files, not over all lines again.
+    if delimited := of_kind(candidates, CsvSource):
+        files = unassigned.select("file_id").union(zone.files_of(list(delimited)).select("file_id")).distinct()
+        zone = zone.with_lines(keep(header_lines(zone, files, max(d.source.skip for d in delimited.values()))))
     known = header_columns(zone, assigned, candidates).join(assigned, "file_id").select("def_id", "column_name").distinct()
     ways: dict[tuple, list[int]] = {}
     for def_id, definition in candidates.items():

@@ -6,7 +6,8 @@ from datetime import datetime
 import pytest
 
 from loadbay.plans import claims, definitions, headers, jobs, landing, members, reloads, scans
-from loadbay.sources.landing import TABLES
+from loadbay.sources.delimited import header_lines
+from loadbay.sources.landing import TABLES, LandingZone
 
 MAY = datetime(2026, 5, 1)
 
@@ -153,6 +154,18 @@ def test_unassigned_file_is_matched_by_four_of_its_five_names(spark, zone):
     assert found(headers.match_unassigned_deliveries(spark, zone), "*") == [(7, "/in/7.csv", [jobs.CLAIMS_DAILY])]
 
 
+def test_headers_are_looked_for_in_the_first_lines(spark, zone):
+    files = {
+        1: ["first,line", "second,line", "third,line", "fourth,line"],
+        2: ["preamble", "", "\ufeff  ", "a,b", "\t", "1,2,3,4,5", "6,7,8,9,0"],
+        3: ["short"],
+    }
+    rows = [(f, n, bytearray(line.encode())) for f, lines in files.items() for n, line in enumerate(lines, 1)]
+    own = LandingZone(spark, zone).with_lines(spark.createDataFrame(rows, "file_id long, line_no long, raw binary"))
+    first = header_lines(own, spark.createDataFrame([(f,) for f in files], "file_id long"), 1)
+    assert found(first, "file_id", "line_no") == [(1, 1), (1, 2), *[(2, n) for n in range(1, 7)], (3, 1)]
+
+
 def test_reloads_hold_all_files_landed_so_far(spark, zone):
     assert found(reloads.reload_after_new_deliveries(spark, zone), "*") == [(jobs.CLAIMS_DAILY, quarter, 2, 4) for quarter in (2, 3, 4)]
 
