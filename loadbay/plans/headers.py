@@ -46,8 +46,10 @@ def loaded_values(zone: LandingZone) -> tuple[DataFrame, DataFrame]:
     values, columns = [], []
     if delimited:
         scan = scan_delimited(zone, files, delimited)
-        records = scan.records().select("def_id", "values", F.posexplode("norm_names").alias("place", "column_name"))
-        values.append(records.select("def_id", "column_name", F.get("values", F.col("place")).alias("value")))
+        # Names and values are paired before they become rows, so that no row carries the whole record.
+        fields = F.coalesce("values", F.array().cast("array<string>"))
+        named = F.explode(F.arrays_zip(F.col("norm_names").alias("column_name"), fields.alias("value"))).alias("field")
+        values.append(scan.records().select("def_id", named).select("def_id", "field.*").where("column_name IS NOT NULL"))
         columns.append(scan.columns().select("file_id", "def_id", "column_name"))
     if fixed:
         own = files.where(F.col("def_id").isin(*fixed))
@@ -70,8 +72,7 @@ def column_types(values: DataFrame, columns: DataFrame) -> DataFrame:
     Definitions with two columns of one name in a file can't be loaded and are left out, as are those without rows.
     Values are counted in one aggregation, combined before the shuffle.
     """
-    value = F.trim("value")
-    filled = F.coalesce(value != "", F.lit(False))
+    filled = F.coalesce(F.trim("value") != "", F.lit(False))
     fits = suggested_types(F.col("value"))
     counts = values.groupBy("def_id", "column_name").agg(
         F.count_if(filled).alias("filled"), *[F.count_if(filled & fit).alias(f"_{name}") for name, fit in fits.items()]

@@ -1,12 +1,14 @@
 """Reading and loading several definitions at once, over files made up for these tests."""
 
 import json
+import re
 import threading
 from datetime import datetime
 
 import pytest
 
-from loadbay.plans import reloads
+from loadbay.plans import headers, reloads
+from loadbay.sources.landing import LandingZone
 
 
 @pytest.fixture
@@ -34,3 +36,10 @@ def test_definitions_of_a_quarter_load_at_the_same_time(spark, root, monkeypatch
     monkeypatch.setattr(reloads, "run_load", load)
     found = reloads.reload_after_new_deliveries(spark, root).collect()
     assert [tuple(r) for r in found] == [(d, 4, 1, d - 1) for d in reloads.RELOADED]
+
+
+def test_values_are_counted_without_their_whole_record(spark, root):
+    values, _ = headers.loaded_values(LandingZone(spark, root))
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    kept = re.findall(r"Generate explode\(.*\), \[([^\]]*)\], ", plan)
+    assert len(kept) == 1 and re.fullmatch(r"def_id#\d+L", kept[0])
